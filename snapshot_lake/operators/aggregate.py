@@ -22,12 +22,14 @@ def count_by(
     id_col: str = ID_COLUMN,
     name: str = COUNT_COLUMN,
     day_col: str | None = DAY_COLUMN,
+    drop_empty: bool = True,
 ) -> DataFrame:
-    """Count non-null ids per day and key; rows with a null or empty key are
-    left out. A group whose ids are all null counts 0; repeated ids count
-    each time."""
+    """Count non-null ids per day and key; rows with a null key (and, with
+    ``drop_empty``, an empty one) are left out. A group whose ids are all
+    null counts 0; repeated ids count each time."""
     group = ([day_col] if day_col else []) + list(keys)
-    return drop_null_keys(df, keys).groupBy(*group).agg(F.count(id_col).alias(name))
+    kept = drop_null_keys(df, keys) if drop_empty else df.dropna(subset=list(keys))
+    return kept.groupBy(*group).agg(F.count(id_col).alias(name))
 
 
 def gold_by_location(silver: DataFrame) -> DataFrame:
@@ -36,8 +38,10 @@ def gold_by_location(silver: DataFrame) -> DataFrame:
 
 
 def gold_by_type(silver: DataFrame) -> DataFrame:
-    """Daily listing counts per brewery type."""
-    return count_by(silver, TYPE_KEYS).select(*TYPE_KEYS, COUNT_COLUMN, DAY_COLUMN)
+    """Daily listing counts per brewery type (only a null type is left out;
+    location keys also drop empty text because an empty directory name reads
+    back as null)."""
+    return count_by(silver, TYPE_KEYS, drop_empty=False).select(*TYPE_KEYS, COUNT_COLUMN, DAY_COLUMN)
 
 
 def distinct_ids_by(df: DataFrame, keys: Sequence[str], id_col: str = ID_COLUMN,

@@ -15,7 +15,7 @@ from ..operators.conform import drop_null_keys, stamp_process_date
 from ..operators.geo import nearest_neighbors
 from ..session import read_table
 from ..sources import lake
-from ..spec import COUNT_COLUMN, DAY_COLUMN, DECLARED_COLUMNS, ID_COLUMN, LOCATION_KEYS, TYPE_KEYS
+from ..spec import COUNT_COLUMN, DAY_COLUMN, DECLARED_COLUMNS, ID_COLUMN, LOCATION_KEYS
 
 LISTINGS = "listing_rows"
 LISTING_COLUMNS = (*DECLARED_COLUMNS, DAY_COLUMN)
@@ -80,7 +80,7 @@ def gold_consistency_check(spark: SparkSession, tables: str) -> DataFrame:
         .join(loc_rows.groupBy(DAY_COLUMN).agg(F.count(F.lit(1)).alias("location_rows")), DAY_COLUMN, "left")
         .join(type_rows.groupBy(DAY_COLUMN).agg(F.count(F.lit(1)).alias("type_rows")), DAY_COLUMN, "left")
         .join(agg.day_totals(agg.gold_by_location(df), COUNT_COLUMN, "location_total"), DAY_COLUMN, "left")
-        .join(agg.day_totals(agg.count_by(df, TYPE_KEYS), COUNT_COLUMN, "type_total"), DAY_COLUMN, "left")
+        .join(agg.day_totals(agg.gold_by_type(df), COUNT_COLUMN, "type_total"), DAY_COLUMN, "left")
     )
     def z(c: str) -> F.Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -193,3 +193,169 @@ def merge_into_current(spark: SparkSession, root: str, snapshot: DataFrame) -> i
     nxt = (versions[-1] + 1) if versions else 1
     merged.write.mode("overwrite").option("compression", "gzip").parquet(f"{root}/version={nxt}")
     return nxt
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+
+_COLS = ", ".join(DECLARED_COLUMNS)
+_VERSION = ", ".join(c for c in DECLARED_COLUMNS if c != ID_COLUMN)
+
+
+def _present(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} <> '')"
+
+
+_LOCATED = " AND ".join(_present(c) for c in LOCATION_KEYS)
+
+RESTAMP_LISTINGS_SQL = f"SELECT {_COLS}, '20240901' AS process_date FROM listing_rows"
+
+LISTINGS_WITH_LOCATION_SQL = f"SELECT {_COLS}, process_date FROM listing_rows WHERE {_LOCATED}"
+
+GOLD_BY_LOCATION_SQL = f"""
+SELECT country, state, city, count(id) AS number_of_breweries, process_date
+FROM listing_rows WHERE {_LOCATED} GROUP BY process_date, country, state, city
+"""
+
+GOLD_BY_TYPE_SQL = """
+SELECT brewery_type, count(id) AS number_of_breweries, process_date
+FROM listing_rows WHERE brewery_type IS NOT NULL
+GROUP BY process_date, brewery_type
+"""
+
+DISTINCT_IDS_BY_LOCATION_SQL = f"""
+SELECT process_date, country, state, city, count(DISTINCT id) AS distinct_ids
+FROM listing_rows WHERE {_LOCATED} GROUP BY 1, 2, 3, 4
+"""
+
+TOP_LOCATIONS_SQL = f"""
+SELECT country, state, city, count(*) AS est_count
+FROM listing_rows WHERE id IS NOT NULL AND {_LOCATED}
+GROUP BY 1, 2, 3 ORDER BY est_count DESC, country, state, city LIMIT 20
+"""
+
+GOLD_CONSISTENCY_SQL = f"""
+WITH d AS (SELECT DISTINCT process_date FROM listing_rows),
+lr AS (SELECT process_date, count(*) AS n FROM listing_rows WHERE id IS NOT NULL AND {_LOCATED} GROUP BY 1),
+tr AS (SELECT process_date, count(*) AS n FROM listing_rows WHERE id IS NOT NULL AND brewery_type IS NOT NULL GROUP BY 1),
+lt AS (SELECT process_date, sum(number_of_breweries) AS n FROM ({GOLD_BY_LOCATION_SQL}) GROUP BY 1),
+tt AS (SELECT process_date, sum(number_of_breweries) AS n FROM ({GOLD_BY_TYPE_SQL}) GROUP BY 1)
+SELECT d.process_date, coalesce(lr.n, 0) AS location_rows, coalesce(lt.n, 0)::BIGINT AS location_total,
+       coalesce(tr.n, 0) AS type_rows, coalesce(tt.n, 0)::BIGINT AS type_total,
+       coalesce(lr.n, 0) = coalesce(lt.n, 0) AND coalesce(tr.n, 0) = coalesce(tt.n, 0) AS consistent
+FROM d LEFT JOIN lr USING (process_date) LEFT JOIN tr USING (process_date)
+LEFT JOIN lt USING (process_date) LEFT JOIN tt USING (process_date)
+"""
+
+_CALENDAR = """
+SELECT process_date, row_number() OVER (ORDER BY process_date) AS day_index,
+       lag(process_date) OVER (ORDER BY process_date) AS prev_day
+FROM (SELECT DISTINCT process_date FROM listing_rows)
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH p AS (SELECT DISTINCT process_date, id FROM listing_rows WHERE id IS NOT NULL),
+c AS ({_CALENDAR})
+SELECT c.process_date, p.id, 'added' AS change FROM c JOIN p ON p.process_date = c.process_date
+WHERE c.prev_day IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM p q WHERE q.process_date = c.prev_day AND q.id = p.id)
+UNION ALL
+SELECT c.process_date, p.id, 'removed' FROM c JOIN p ON p.process_date = c.prev_day
+WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.process_date = c.process_date AND q.id = p.id)
+"""
+
+LISTING_VERSIONS_SQL = f"""
+SELECT {_COLS}, min(process_date) AS first_seen, max(process_date) AS last_seen,
+       count(DISTINCT process_date) AS days_seen
+FROM listing_rows WHERE id IS NOT NULL GROUP BY ALL
+"""
+
+LISTING_LIFETIME_SQL = f"""
+WITH c AS ({_CALENDAR}),
+p AS (SELECT id, min(process_date) AS first_seen, max(process_date) AS last_seen,
+             count(DISTINCT process_date) AS days_present
+      FROM listing_rows WHERE id IS NOT NULL GROUP BY id)
+SELECT p.id, p.first_seen, p.last_seen, p.days_present,
+       (l.day_index - f.day_index + 1 - p.days_present) AS days_missing
+FROM p JOIN c f ON f.process_date = p.first_seen JOIN c l ON l.process_date = p.last_seen
+"""
+
+DUPLICATE_IDS_PER_DAY_SQL = f"""
+SELECT process_date, id, count(*) AS copies, count(DISTINCT ({_COLS})) AS versions
+FROM listing_rows WHERE id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT process_date, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) FILTER (WHERE {c} = '') AS empties "
+    f"FROM listing_rows GROUP BY process_date"
+    for c in DECLARED_COLUMNS
+)
+
+_COORDS = r"""
+SELECT *, CASE
+  WHEN latitude IS NULL OR latitude = '' OR longitude IS NULL OR longitude = '' THEN 'missing'
+  WHEN NOT (regexp_full_match(trim(latitude), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            AND regexp_full_match(trim(longitude), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')) THEN 'unparsable'
+  WHEN abs(CAST(trim(latitude) AS DOUBLE)) > 90 OR abs(CAST(trim(longitude) AS DOUBLE)) > 180 THEN 'out_of_range'
+  ELSE 'valid' END AS status
+FROM listing_rows
+"""
+
+COORDINATE_VALIDATION_SQL = f"""
+SELECT process_date, count(*) AS rows,
+  count(*) FILTER (WHERE status = 'missing') AS missing,
+  count(*) FILTER (WHERE status = 'unparsable') AS unparsable,
+  count(*) FILTER (WHERE status = 'out_of_range') AS out_of_range,
+  count(*) FILTER (WHERE status = 'valid') AS valid
+FROM ({_COORDS}) GROUP BY 1
+"""
+
+STATE_PROVINCE_MISMATCH_SQL = """
+SELECT process_date, country, state, state_province, count(*) AS rows
+FROM listing_rows
+WHERE (state IS NOT NULL AND state_province IS NOT NULL AND state <> state_province)
+   OR ((state IS NULL) <> (state_province IS NULL))
+GROUP BY 1, 2, 3, 4
+"""
+
+CITY_CASE_VARIANTS_SQL = r"""
+SELECT country, state, lower(regexp_replace(city, '^\s+|\s+$', '', 'g')) AS folded,
+       count(DISTINCT city) AS variants, count(*) AS rows
+FROM listing_rows
+WHERE country IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL AND city <> ''
+GROUP BY 1, 2, 3 HAVING count(DISTINCT city) >= 2
+"""
+
+_VERSION_STRUCT = "struct_pack(" + _VERSION + ")"
+
+FIELD_CHANGES_SQL = f"""
+WITH c AS ({_CALENDAR}),
+v AS (SELECT process_date, id, count(DISTINCT ({_VERSION})) AS n, any_value({_VERSION_STRUCT}) AS ver
+      FROM listing_rows WHERE id IS NOT NULL GROUP BY 1, 2),
+one AS (SELECT * FROM v WHERE n = 1),
+pairs AS (SELECT c.process_date, cur.id, prev.ver AS old, cur.ver AS new
+          FROM c JOIN one cur ON cur.process_date = c.process_date
+          JOIN one prev ON prev.process_date = c.prev_day AND prev.id = cur.id)
+""" + "\nUNION ALL\n".join(
+    f"SELECT process_date, id, '{c}' AS column_name, old.{c} AS old_value, new.{c} AS new_value "
+    f"FROM pairs WHERE old.{c} IS DISTINCT FROM new.{c}"
+    for c in DECLARED_COLUMNS if c != ID_COLUMN
+)
+
+_POINTS = f"""
+SELECT DISTINCT id, CAST(trim(latitude) AS DOUBLE) AS lat, CAST(trim(longitude) AS DOUBLE) AS lon
+FROM ({_COORDS}) WHERE status = 'valid' AND id IS NOT NULL
+  AND process_date = (SELECT max(process_date) FROM listing_rows)
+"""
+
+NEAREST_BREWERY_SQL = f"""
+WITH p AS ({_POINTS}),
+d AS (SELECT a.id, a.lat, a.lon, b.id AS nid,
+        2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+          + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS dist
+      FROM p a JOIN p b ON a.id <> b.id),
+m AS (SELECT id, lat, lon, min(dist) AS dmin FROM d GROUP BY 1, 2, 3)
+SELECT d.id, d.lat AS latitude, d.lon AS longitude, min(d.nid) AS neighbor_id, min(m.dmin) AS distance_km
+FROM d JOIN m USING (id, lat, lon) WHERE d.dist <= m.dmin * (1 + 1e-9)
+GROUP BY 1, 2, 3
+"""

@@ -70,3 +70,93 @@ def missed_days(spark: SparkSession, tables: str) -> DataFrame:
 def backfill_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Requested day and note of manual and backfill runs."""
     return R.backfill_requests(job_runs(spark, tables))
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+
+LATEST_RUN_SQL = """
+SELECT job, run_id, run_at, state FROM (
+  SELECT *, row_number() OVER (PARTITION BY job ORDER BY run_at DESC, run_id DESC) AS rn
+  FROM job_runs) WHERE rn = 1
+"""
+
+WATCHED_JOB_STATUS_SQL = f"""
+SELECT w.pos, w.job, l.run_id, l.run_at, l.state
+FROM watch_jobs w LEFT JOIN ({LATEST_RUN_SQL}) l ON w.job = l.job
+"""
+
+UNSUCCESSFUL_JOBS_SQL = f"""
+SELECT job, run_id, state FROM ({LATEST_RUN_SQL}) WHERE state IS DISTINCT FROM 'success'
+"""
+
+STATUS_SUMMARY_SQL = f"""
+SELECT string_agg(job, ', ' ORDER BY pos) AS jobs, count(*) = 0 AS all_clear
+FROM ({WATCHED_JOB_STATUS_SQL}) WHERE run_id IS NOT NULL AND state IS DISTINCT FROM 'success'
+"""
+
+RUN_HEALTH_REPORT_SQL = f"""
+WITH s AS ({WATCHED_JOB_STATUS_SQL})
+SELECT
+  string_agg(job, ', ' ORDER BY pos) FILTER (WHERE run_id IS NOT NULL AND state IS DISTINCT FROM 'success') AS unsuccessful,
+  count(*) FILTER (WHERE run_id IS NOT NULL AND state IS DISTINCT FROM 'success') AS n_unsuccessful,
+  count(*) FILTER (WHERE run_id IS NULL) AS never_ran,
+  CASE WHEN count(*) FILTER (WHERE run_id IS NOT NULL AND state IS DISTINCT FROM 'success') > 0
+       THEN 'Latest run did not succeed for: ' || string_agg(job, ', ' ORDER BY pos)
+            FILTER (WHERE run_id IS NOT NULL AND state IS DISTINCT FROM 'success')
+       ELSE 'All watched jobs succeeded on their latest run' END AS message
+FROM s
+"""
+
+_DURATIONS = """
+SELECT job, (epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS s
+FROM job_runs WHERE started_at IS NOT NULL AND ended_at IS NOT NULL
+"""
+
+RUN_DURATION_STATS_SQL = f"""
+SELECT job, count(*) AS finished_runs, min(s) AS min_seconds, max(s) AS max_seconds,
+       avg(s) AS avg_seconds, sum(s) AS total_seconds
+FROM ({_DURATIONS}) GROUP BY job
+"""
+
+DAILY_FAILURE_RATE_SQL = """
+SELECT job, strftime(run_at, '%Y%m%d') AS run_day, count(*) AS runs,
+       count(*) FILTER (WHERE state IN ('failed', 'upstream_failed')) AS failed,
+       count(*) FILTER (WHERE state IS NULL) AS unknown,
+       count(*) FILTER (WHERE state IN ('failed', 'upstream_failed')) / count(*) AS failure_rate
+FROM job_runs GROUP BY 1, 2
+"""
+
+FAILURE_STREAKS_SQL = """
+WITH o AS (
+  SELECT job, run_id, run_at, state IS DISTINCT FROM 'success' AS bad,
+         row_number() OVER (PARTITION BY job ORDER BY run_at, run_id) AS rn
+  FROM job_runs),
+g AS (
+  SELECT *, rn - row_number() OVER (PARTITION BY job, bad ORDER BY run_at, run_id) AS grp
+  FROM o)
+SELECT job, arg_min(run_id, rn) AS first_run_id, arg_max(run_id, rn) AS last_run_id,
+       count(*) AS length, min(run_at) AS started, max(run_at) AS ended
+FROM g WHERE bad GROUP BY job, grp
+"""
+
+MISSED_DAYS_SQL = """
+WITH span AS (SELECT min(run_at)::DATE AS lo, max(run_at)::DATE AS hi FROM job_runs),
+days AS (SELECT strftime(d, '%Y%m%d') AS run_day
+         FROM span, generate_series(lo, hi, INTERVAL 1 DAY) AS t(d)),
+per AS (SELECT job, strftime(run_at, '%Y%m%d') AS run_day, count(*) AS runs,
+               count(*) FILTER (WHERE state = 'success') AS ok
+        FROM job_runs GROUP BY 1, 2)
+SELECT w.pos, w.job, d.run_day, coalesce(p.runs, 0) AS runs
+FROM watch_jobs w CROSS JOIN days d
+LEFT JOIN per p ON p.job = w.job AND p.run_day = d.run_day
+WHERE coalesce(p.ok, 0) = 0
+"""
+
+BACKFILL_REQUESTS_SQL = """
+SELECT run_id, job, run_type,
+       CASE WHEN json_valid(conf) AND json_type(conf) = 'OBJECT'
+            THEN json_extract_string(conf, '$.process_date') END AS requested_day,
+       CASE WHEN json_valid(conf) AND json_type(conf) = 'OBJECT'
+            THEN json_extract_string(conf, '$.note') END AS note
+FROM job_runs WHERE run_type IN ('manual', 'backfill')
+"""

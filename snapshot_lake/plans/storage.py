@@ -44,3 +44,26 @@ def day_label(spark: SparkSession, tables: str) -> DataFrame:
     ev = read_table(spark, tables, "events")
     return ev.select("event_id", "ts", label("ts").alias(DAY_COLUMN))
 
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+
+def _listing_select(nullify=("country", "state", "city")) -> str:
+    from ..spec import DECLARED_COLUMNS
+
+    return ", ".join(f"nullif({c}, '') AS {c}" if c in nullify else c for c in DECLARED_COLUMNS)
+
+
+SILVER_ROUND_TRIP_SQL = f"SELECT {_listing_select()}, process_date FROM listing_rows"
+
+SILVER_DAY_SQL = (
+    f"SELECT {_listing_select()} FROM listing_rows "
+    "WHERE process_date = (SELECT max(process_date) FROM listing_rows)"
+)
+
+PROJECT_COLUMNS_SQL = (
+    "SELECT nullif(country, '') AS country, nullif(state, '') AS state FROM listing_rows "
+    "WHERE process_date = (SELECT max(process_date) FROM listing_rows)"
+)
+
+DAY_LABEL_SQL = "SELECT event_id, ts, strftime(ts, '%Y%m%d') AS process_date FROM events"

@@ -59,3 +59,20 @@ def fetch_status_hourly_stream(spark: SparkSession, tables: str, root: str | Non
     q.awaitTermination()
     out = V.read_version(spark, f"{root}/state")
     return out.select("window_start", "window_end", "status_code", "fetches", "usable")
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+
+HOURLY_FETCH_STATUS_SQL = """
+WITH c AS (
+  SELECT fetched_at, status_code,
+    CASE WHEN status_code = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
+         THEN coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'),
+                       lambda x: json_type(x) = 'OBJECT')), true)
+         ELSE false END AS usable
+  FROM fetch_pages)
+SELECT date_trunc('hour', fetched_at) AS window_start,
+       date_trunc('hour', fetched_at) + INTERVAL 1 HOUR AS window_end,
+       status_code, count(*) AS fetches, count(*) FILTER (WHERE usable) AS usable
+FROM c GROUP BY 1, 2, 3
+"""
