@@ -92,9 +92,11 @@ def write_days(
     def shaped(frame: DataFrame, cols: Sequence[str]) -> DataFrame:
         # An explicit partition count keeps adaptive execution from merging
         # the shuffle into a few tasks that would then write every leaf alone.
+        # Empty text and null share one directory, so they hash as one key.
         if not (one_file_per_leaf and cols):
             return frame
-        return frame.repartition(write_parallelism(frame.sparkSession), *cols)
+        keys = [F.nullif(F.col(c), F.lit("")) for c in cols]
+        return frame.repartition(write_parallelism(frame.sparkSession), *keys)
 
     existing = set(partition_values(spark_of(df), root, day_col)) & set(days)
     if mode == "append" or not existing:
