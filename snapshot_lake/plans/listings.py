@@ -359,3 +359,11 @@ SELECT d.id, d.lat AS latitude, d.lon AS longitude, min(d.nid) AS neighbor_id, m
 FROM d JOIN m USING (id, lat, lon) WHERE d.dist <= m.dmin * (1 + 1e-9)
 GROUP BY 1, 2, 3
 """
+
+
+def sorted_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Location counts in key order (day, country, state, city), as published."""
+    return agg.gold_by_location(listings(spark, tables)).orderBy(DAY_COLUMN, *LOCATION_KEYS)
+
+
+SORTED_COUNTS_SQL = GOLD_BY_LOCATION_SQL + " ORDER BY process_date, country, state, city"

@@ -39,6 +39,34 @@ def project_columns(spark: SparkSession, tables: str, root: str | None = None,
     return lake.read_silver(spark, root, day or latest, columns=("country", "state"), keep_day=False)
 
 
+def gold_write(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Publish both gold tables for every loaded day and read the location
+    table back from storage."""
+    from ..operators import aggregate as agg
+
+    root = root or work_dir(spark, "gold")
+    df = listings(spark, tables)
+    lake.write_gold(agg.gold_by_location(df), f"{root}/byLocation")
+    lake.write_gold(agg.gold_by_type(df), f"{root}/byType")
+    return lake.read_gold(spark, f"{root}/byLocation", ("country", "state", "city")).select(
+        "country", "state", "city", "number_of_breweries", DAY_COLUMN
+    )
+
+
+def rerun_append(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Publish the location counts twice in append mode: a same-day rerun adds
+    a second copy of every row instead of replacing the day."""
+    from ..operators import aggregate as agg
+
+    root = root or work_dir(spark, "gold-append")
+    counts = agg.gold_by_location(listings(spark, tables))
+    lake.write_gold(counts, root, mode="append")
+    lake.write_gold(counts, root, mode="append")
+    return lake.read_gold(spark, root, ("country", "state", "city")).select(
+        "country", "state", "city", "number_of_breweries", DAY_COLUMN
+    )
+
+
 def day_label(spark: SparkSession, tables: str) -> DataFrame:
     """Events with the yyyyMMdd label of their timestamp."""
     ev = read_table(spark, tables, "events")
@@ -66,4 +94,14 @@ PROJECT_COLUMNS_SQL = (
     "WHERE process_date = (SELECT max(process_date) FROM listing_rows)"
 )
 
+_GOLD_LOCATION = """
+SELECT country, state, city, count(id) AS number_of_breweries, process_date FROM listing_rows
+WHERE country IS NOT NULL AND country <> '' AND state IS NOT NULL AND state <> ''
+  AND city IS NOT NULL AND city <> '' GROUP BY process_date, country, state, city
+"""
+
+GOLD_WRITE_SQL = _GOLD_LOCATION
+
+RERUN_APPEND_SQL = f"{_GOLD_LOCATION} UNION ALL {_GOLD_LOCATION}"
+
 DAY_LABEL_SQL = "SELECT event_id, ts, strftime(ts, '%Y%m%d') AS process_date FROM events"

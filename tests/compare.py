@@ -29,18 +29,9 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0)
-                 if not isinstance(x, str) else (False, "str", x) for x in row)
-
-
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
