@@ -6,7 +6,9 @@ alternating min-label propagation: every value takes the smallest label of
 its ids, every id the smallest label of its values, until no id changes.
 Each step is a grouped min with a partial phase, so a value shared by a huge
 number of ids is reduced per task; pairs of ids are never materialised.
-Lineage is cut every iteration with a reliable checkpoint.
+After each step every id also takes the label of its label (pointer
+jumping), which shortens long chains geometrically. Lineage is cut every
+iteration with a reliable checkpoint.
 """
 
 from __future__ import annotations
@@ -34,16 +36,22 @@ def contact_edges(df: DataFrame, link_columns: Sequence[str] = ("phone", "websit
     return edges.distinct()
 
 
-def connected_ids(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """(id, label): label is the smallest id of the id's component."""
+def connected_ids(edges: DataFrame, max_iterations: int | None = None) -> DataFrame:
+    """(id, label): label is the smallest id of the id's component.
+
+    Runs until no label changes (``max_iterations`` only guards against a
+    runaway loop when set)."""
     edges = edges.checkpoint()
     labels = edges.select(ID_COLUMN).distinct().withColumn("label", F.col(ID_COLUMN)).checkpoint()
-    for _ in range(max_iterations):
+    iteration = 0
+    while max_iterations is None or iteration < max_iterations:
+        iteration += 1
         node_label = edges.join(labels, ID_COLUMN).groupBy("node").agg(F.min("label").alias("nl"))
+        step = edges.join(node_label, "node").groupBy(ID_COLUMN).agg(F.min("nl").alias("label"))
+        hop = step.select(F.col(ID_COLUMN).alias("label"), F.col("label").alias("hop"))
         new = (
-            edges.join(node_label, "node")
-            .groupBy(ID_COLUMN)
-            .agg(F.min("nl").alias("label"))
+            step.join(hop, "label", "left")
+            .select(ID_COLUMN, F.least("label", F.coalesce("hop", "label")).alias("label"))
             .checkpoint()
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), ID_COLUMN).where(

@@ -71,6 +71,7 @@ def write_days(
     compression: str | None = "gzip",
     mode: str = "replace_day",
     one_file_per_leaf: bool = True,
+    max_rows_per_file: int | None = None,
 ) -> list[str]:
     """Write ``df`` partitioned by ``partition_cols`` (the first is the day).
 
@@ -78,6 +79,9 @@ def write_days(
     files beside what is there (a same-day rerun then duplicates rows).
     With ``one_file_per_leaf`` rows are hash-partitioned by the partition
     columns first, so each leaf directory is written by exactly one task.
+    ``max_rows_per_file`` bounds that instead: a leaf with ``n`` rows is
+    split over ``ceil(n / max_rows_per_file)`` tasks and files, so one hot
+    leaf (a city holding a tenth of a day) no longer lands on one task.
     Returns the days written.
     """
     if mode not in MODES:
@@ -96,7 +100,16 @@ def write_days(
         if not (one_file_per_leaf and cols):
             return frame
         keys = [F.nullif(F.col(c), F.lit("")) for c in cols]
-        return frame.repartition(write_parallelism(frame.sparkSession), *keys)
+        n = write_parallelism(frame.sparkSession)
+        if not max_rows_per_file:
+            return frame.repartition(n, *keys)
+        names = [f"_k{i}" for i in range(len(cols))]
+        keyed = frame.withColumns(dict(zip(names, keys)))
+        sizes = keyed.groupBy(*names).agg(
+            F.ceil(F.count(F.lit(1)) / F.lit(max_rows_per_file)).cast("long").alias("_files"))
+        salted = keyed.join(sizes, names, "left").withColumn(
+            "_salt", F.pmod(F.xxhash64(*frame.columns, F.monotonically_increasing_id()), F.col("_files")))
+        return salted.repartition(n, *names, "_salt").drop(*names, "_files", "_salt")
 
     existing = set(partition_values(spark_of(df), root, day_col)) & set(days)
     if mode == "append" or not existing:
@@ -197,10 +210,11 @@ def write_silver(
     mode: str = "replace_day",
     partition_cols: Sequence[str] = SILVER_PARTITIONS,
     one_file_per_leaf: bool = True,
+    max_rows_per_file: int | None = None,
 ) -> list[str]:
     """Write conformed rows as gzip Parquet, one directory level per key."""
     return write_days(df, root, partition_cols, fmt="parquet", compression="gzip", mode=mode,
-                      one_file_per_leaf=one_file_per_leaf)
+                      one_file_per_leaf=one_file_per_leaf, max_rows_per_file=max_rows_per_file)
 
 
 def read_silver(

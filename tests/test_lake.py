@@ -89,3 +89,13 @@ def test_bronze_rerun_replaces_day(spark, scratch):
     env = P.bronze_envelopes(spark, root)
     ids = [r["inner"]["0"] for r in env.select(F.explode(F.from_json("body", "map<string,map<string,string>>")).alias("k", "inner")).collect()]
     assert len(ids) == 1 and '"c"' in ids[0]
+
+
+def test_hot_leaf_is_split_by_row_bound(spark, scratch):
+    specs = [("20240101", "C", "S", "Hot")] * 50 + [("20240101", "C", "S", "Cold")] * 3
+    root = f"{scratch}/silver"
+    lake.write_silver(_rows(spark, specs), root, max_rows_per_file=10)
+    hot = glob.glob(f"{root}/process_date=20240101/country=C/state=S/city=Hot/*.parquet")
+    cold = glob.glob(f"{root}/process_date=20240101/country=C/state=S/city=Cold/*.parquet")
+    assert 2 <= len(hot) <= 5 and len(cold) == 1
+    assert lake.read_silver(spark, root).count() == 53
