@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import check_day
+from ..operators.sizing import broadcast_if_small
 from ..spec import DAY_COLUMN, DECLARED_COLUMNS, LOCATION_KEYS, SILVER_PARTITIONS
 
 MODES = ("replace_day", "append")
 
+# Rows per silver file before a leaf directory is split over several tasks.
+SILVER_ROWS_PER_FILE = 1_000_000
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -107,8 +111,11 @@ def write_days(
         keyed = frame.withColumns(dict(zip(names, keys)))
         sizes = keyed.groupBy(*names).agg(
             F.ceil(F.count(F.lit(1)) / F.lit(max_rows_per_file)).cast("long").alias("_files"))
-        salted = keyed.join(sizes, names, "left").withColumn(
-            "_salt", F.pmod(F.xxhash64(*frame.columns, F.monotonically_increasing_id()), F.col("_files")))
+        # The salt depends only on a row's content and the input partition
+        # holding it, so a retried task puts every row in the same file again;
+        # the partition id spreads repeated copies of one row as well.
+        salt = F.pmod(F.xxhash64(*frame.columns, F.spark_partition_id()), F.col("_files"))
+        salted = keyed.join(broadcast_if_small(sizes), names, "left").withColumn("_salt", salt)
         return salted.repartition(n, *names, "_salt").drop(*names, "_files", "_salt")
 
     existing = set(partition_values(spark_of(df), root, day_col)) & set(days)
@@ -210,9 +217,13 @@ def write_silver(
     mode: str = "replace_day",
     partition_cols: Sequence[str] = SILVER_PARTITIONS,
     one_file_per_leaf: bool = True,
-    max_rows_per_file: int | None = None,
+    max_rows_per_file: int | None = SILVER_ROWS_PER_FILE,
 ) -> list[str]:
-    """Write conformed rows as gzip Parquet, one directory level per key."""
+    """Write conformed rows as gzip Parquet, one directory level per key.
+
+    A leaf is written by one task as one file up to ``max_rows_per_file``
+    rows; a larger leaf is spread over proportionally more tasks and files.
+    """
     return write_days(df, root, partition_cols, fmt="parquet", compression="gzip", mode=mode,
                       one_file_per_leaf=one_file_per_leaf, max_rows_per_file=max_rows_per_file)
 
