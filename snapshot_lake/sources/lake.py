@@ -108,15 +108,17 @@ def write_days(
         if not max_rows_per_file:
             return frame.repartition(n, *keys)
         names = [f"_k{i}" for i in range(len(cols))]
-        keyed = frame.withColumns(dict(zip(names, keys)))
+        # The hash depends only on a row's content and the input partition
+        # holding it, so a retried task puts every row in the same file again;
+        # the partition id spreads repeated copies of one row as well. It is
+        # taken before the join, whose partitions would group a leaf together.
+        keyed = frame.withColumns(dict(zip(names, keys))).withColumn(
+            "_h", F.xxhash64(*frame.columns, F.spark_partition_id()))
         sizes = keyed.groupBy(*names).agg(
             F.ceil(F.count(F.lit(1)) / F.lit(max_rows_per_file)).cast("long").alias("_files"))
-        # The salt depends only on a row's content and the input partition
-        # holding it, so a retried task puts every row in the same file again;
-        # the partition id spreads repeated copies of one row as well.
-        salt = F.pmod(F.xxhash64(*frame.columns, F.spark_partition_id()), F.col("_files"))
-        salted = keyed.join(broadcast_if_small(sizes), names, "left").withColumn("_salt", salt)
-        return salted.repartition(n, *names, "_salt").drop(*names, "_files", "_salt")
+        salted = keyed.join(broadcast_if_small(sizes), names, "left").withColumn(
+            "_salt", F.pmod(F.col("_h"), F.col("_files")))
+        return salted.repartition(n, *names, "_salt").drop(*names, "_h", "_files", "_salt")
 
     existing = set(partition_values(spark_of(df), root, day_col)) & set(days)
     if mode == "append" or not existing:

@@ -99,3 +99,13 @@ def test_hot_leaf_is_split_by_row_bound(spark, scratch):
     cold = glob.glob(f"{root}/process_date=20240101/country=C/state=S/city=Cold/*.parquet")
     assert 2 <= len(hot) <= 5 and len(cold) == 1
     assert lake.read_silver(spark, root).count() == 53
+
+
+def test_hot_leaf_of_identical_copies_is_split(spark, scratch):
+    one = _rows(spark, [("20240101", "C", "S", "Hot")]).collect()[0].asDict()
+    copies = spark.createDataFrame([one] * 50, COLS).repartition(8)
+    root = f"{scratch}/silver"
+    lake.write_silver(copies, root, max_rows_per_file=10)
+    hot = glob.glob(f"{root}/process_date=20240101/country=C/state=S/city=Hot/*.parquet")
+    assert 2 <= len(hot) <= 5
+    assert lake.read_silver(spark, root).count() == 50
