@@ -7,7 +7,9 @@ the 26 around it; anything outside lies more than ``s`` away (straight-line),
 so a neighbour found within ``s`` is the true nearest. Points left without
 such a proof go to the next round with a cube eight times wider; the last
 round's cubes cover the sphere, so every point is settled. Dense rounds only
-carry the few points that are still open.
+carry the few points that are still open. The first side is taken from the
+data: it shrinks until the fullest cube holds a bounded number of points, so
+a crowded area is first compared within small cubes.
 
 Coordinates shared by several ids are collapsed first: a point whose exact
 coordinates carry another id has that id at distance 0, and every other
@@ -49,7 +51,32 @@ def _pick(cands: DataFrame, key_cols: list[str]) -> DataFrame:
     )
 
 
-def nearest_neighbors(points: DataFrame, first_cell_km: float = 0.5, growth: int = 8) -> DataFrame:
+def first_side(targets: DataFrame, first_cell_km: float, growth: int, max_cell_targets: int,
+               min_cell_km: float) -> float:
+    """Side (on the unit sphere) of the first round's cells: the largest of
+    ``first_cell_km / growth**k`` (down to ``min_cell_km``) whose fullest cell
+    holds at most ``max_cell_targets`` targets, so a dense area starts in
+    cells small enough that comparing within them stays cheap. One
+    aggregation over the targets for all candidate sides; only one row per
+    candidate side reaches the driver."""
+    sides = [first_cell_km / EARTH_RADIUS_KM]
+    while sides[-1] / growth >= min_cell_km / EARTH_RADIUS_KM:
+        sides.append(sides[-1] / growth)
+    arr = F.array(*[F.lit(v) for v in sides])
+    cells = targets.select(F.posexplode(arr).alias("k", "side"), "x", "y", "z").select(
+        "k", *[F.floor(F.col(c) / F.col("side")).cast("long").alias(f"c{c}") for c in ("x", "y", "z")]
+    )
+    fullest = dict(
+        cells.groupBy("k", "cx", "cy", "cz").count().groupBy("k").agg(F.max("count")).collect()
+    )
+    for k, v in enumerate(sides):
+        if fullest.get(k, 0) <= max_cell_targets:
+            return v
+    return sides[-1]
+
+
+def nearest_neighbors(points: DataFrame, first_cell_km: float = 0.5, growth: int = 8,
+                      max_cell_targets: int = 4096, min_cell_km: float = 0.001) -> DataFrame:
     """For each (id, lat, lon) point: the nearest point with a different id.
 
     ``points`` has columns id, lat, lon (distinct rows). Returns id, latitude,
@@ -78,7 +105,7 @@ def nearest_neighbors(points: DataFrame, first_cell_km: float = 0.5, growth: int
     open_pts = pts.join(coincident.select(*key), key, "left_anti")
 
     settled = [coincident]
-    side = first_cell_km / EARTH_RADIUS_KM
+    side = first_side(targets, first_cell_km, growth, max_cell_targets, min_cell_km)
     while True:
         last = side >= 2.0
         width = side

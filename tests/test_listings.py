@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapshot_lake.operators import history as H
@@ -103,7 +104,8 @@ def _hav(a, b):
     return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
 
 
-def test_nearest_neighbors_brute_force_with_odd_points(spark):
+@pytest.mark.parametrize("max_cell_targets", [4096, 8])
+def test_nearest_neighbors_brute_force_with_odd_points(spark, max_cell_targets):
     import random
 
     rnd = random.Random(3)
@@ -113,7 +115,7 @@ def test_nearest_neighbors_brute_force_with_odd_points(spark):
     pts += [(f"c{i}", 40.0 + i * 1e-5, -100.0) for i in range(30)]
     df = spark.createDataFrame(pts, "id string, lat double, lon double")
     got = {(r["id"], r["latitude"], r["longitude"]): (r["neighbor_id"], r["distance_km"])
-           for r in nearest_neighbors(df).collect()}
+           for r in nearest_neighbors(df, max_cell_targets=max_cell_targets).collect()}
     for p in pts:
         ds = [(_hav((p[1], p[2]), (q[1], q[2])), q[0]) for q in pts if q[0] != p[0]]
         dmin = min(d for d, _ in ds)
