@@ -217,3 +217,9 @@ def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
     measured = text_statistics(docs.withColumnRenamed("score", fresh(docs, "score_before")) if "score" in docs.columns else docs)
     statistics = measured.columns[-1]
     return measured.withColumn("score", score_column(model, F.col(statistics))).drop(statistics)
+
+
+def keep_good(docs: DataFrame, model: RuleModel, least: float) -> DataFrame:
+    """The rows whose text scores at least ``least``, with all their columns."""
+    whole = docs.withColumn("_whole", F.col("text")) if "_whole" not in docs.columns else docs
+    return score_quality(whole, model).where(F.col("score") >= least).withColumnRenamed("_whole", "text").select(*docs.columns)
