@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from . import extraction, mixing, neighbours, packing, quality
-from .text import held_out
+from . import extraction, fingerprints, line_dedup, mixing, near_duplicates, neighbours, packing, personal_data, quality, scoring, succession
+from .text import held_out, stored
 
 GOOD_SCORE = 0.3
 
@@ -57,3 +57,55 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "source")
     return mixing.mix(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def without_shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_shared_passages(docs)
+
+
+def text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they are.
+
+    The edited text ends with the beginning of the next document, by descending id."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    own = docs.withColumn("_hash", F.xxhash64("text"))
+    paired = succession.with_next(own, "doc_id", "_hash", ["text"]).withColumn("n_chars", F.char_length("text").cast("long"))
+    cut = F.floor(F.col("n_chars") / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - cut), F.substring("next_text", F.lit(1), cut))
+    prints = paired.withColumn("edited", edited).select(
+        "doc_id",
+        "_hash",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.fingerprint(F.col("text")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
+    )
+    prints = succession.with_next(stored(spark, prints, "fingerprints"), "doc_id", "_hash", ["fingerprint"])
+    near_edited = fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint"))
+    near_next = fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint"))
+    return prints.withColumns({"near_edited": near_edited, "near_next": near_next}).drop("_hash", "next_fingerprint")
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is, by models of the documents outside the held-out tenth."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    out = held_out(F.col("doc_id"), 10)
+    return scoring.score_texts(docs, ~out).withColumn("held_out", out)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds personal data; the counts are those of the fixed patterns."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    spans = personal_data.spans_column(F.col("text"), personal_data.learn_spans(docs))
+    plain = F.filter("found", lambda s: s["base"])
+    counts = [F.size(F.filter("found", lambda s, k=k: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+    found = docs.select("doc_id", spans.alias("found"))
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(plain), 256).alias("base_sha256"), personal_data.listed(F.col("found")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near-identical documents that each one belongs to."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs, size=3, percent=85)
