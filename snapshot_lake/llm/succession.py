@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .text import stored
+
 #: Rows of a group, on average.
 GROUP = 5_000
 
@@ -35,10 +37,11 @@ def with_next(rows: DataFrame, key: str, tie: str, columns: list[str]) -> DataFr
     grouped = rows.withColumn("_group", _group(key, sorted(set(bounds or [])), width))
     by_place = Window.orderBy(F.desc("_group"))
     everything = Window.partitionBy()
-    # the first row of a group, and the group before it
+    # the first row of a group, and the group before it; stored, so that Spark knows how small they are
     firsts = grouped.groupBy("_group").agg(F.max(F.struct(F.col(key).alias("k"), (-F.col(tie)).alias("t"))).alias("_first"))
     before = F.coalesce(F.lag("_group").over(by_place), F.min("_group").over(everything))
     firsts = firsts.select(F.col("_group").alias("_own"), before.alias("_before"), F.col("_first.k").alias("_key"), (-F.col("_first.t")).alias("_tie"))
+    firsts = stored(rows.sparkSession, firsts, "group-firsts")
     same = (F.col("_group") == F.col("_own")) & F.col(key).eqNullSafe(F.col("_key")) & (F.col(tie) == F.col("_tie"))
     copies = grouped.join(firsts, same).withColumn("_group", F.col("_before")).select(*grouped.columns, F.lit(True).alias("_copy"))
     in_group = Window.partitionBy("_group").orderBy("_copy", F.desc(key), tie)
