@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 RECORDS_TYPE = "array<string>"
 ENVELOPE_TYPE = "map<string,map<string,string>>"
-OBJECT_TYPE = "map<string,string>"
 
 # Reasons a fetched page cannot be landed, in the order they are tested.
 REASON_HTTP_STATUS = "http_status"
@@ -29,13 +28,19 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _whole(body: Column | str, kind: str) -> Column:
+    """The one JSON value that a text consists of; null if it is another kind or more follows."""
+    inside = F.from_json(F.concat(F.lit("["), _c(body), F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(inside) == 1, inside[0])
+
+
 def parse_records(body: Column | str) -> Column:
     """Body text -> array of record texts, null when the body is not a JSON array.
 
     Each element keeps its keys and explicit nulls; it is re-rendered JSON
     text, so escapes are normalised and numbers may be respelled.
     """
-    return F.from_json(_c(body), RECORDS_TYPE)
+    return _whole(body, RECORDS_TYPE)
 
 
 def is_object_array(records: Column | str) -> Column:
@@ -47,21 +52,9 @@ def is_object_array(records: Column | str) -> Column:
 
 
 def is_json(body: Column | str) -> Column:
-    """True when the text parses as a JSON array or object."""
-    b = _c(body)
-    return F.from_json(b, RECORDS_TYPE).isNotNull() | F.from_json(b, OBJECT_TYPE).isNotNull()
-
-
-def fetch_reason(status: Column | str, body: Column | str) -> Column:
-    """Why a fetch is unusable, or null when it is usable."""
-    s, b = _c(status), _c(body)
-    recs = parse_records(b)
-    return (
-        F.when(s.isNull() | (s != 200), F.lit(REASON_HTTP_STATUS))
-        .when(b.isNull(), F.lit(REASON_NULL_BODY))
-        .when(~is_json(b), F.lit(REASON_INVALID_JSON))
-        .when(~is_object_array(recs), F.lit(REASON_NOT_ARRAY))
-    )
+    """True when the text is one JSON value of any kind."""
+    inside = F.from_json(F.concat(F.lit("["), _c(body), F.lit("]")), RECORDS_TYPE, {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(inside) == 1, F.lit(False))
 
 
 def encode_envelope(records: Column | str) -> Column:
@@ -79,7 +72,8 @@ def parse_envelope(body: Column | str) -> Column:
 
     Null when the text is not a JSON object whose values are all objects.
     """
-    return F.from_json(_c(body), ENVELOPE_TYPE)
+    entries = _whole(body, ENVELOPE_TYPE)
+    return F.when(F.forall(F.map_values(entries), lambda v: v.isNotNull()), entries)
 
 
 def record_field(record: Column | str, field: str) -> Column:

@@ -19,7 +19,7 @@ from ..spec import DAY_COLUMN, DECLARED_COLUMNS
 
 def classify_fetches(fetches: DataFrame) -> DataFrame:
     """Add ``process_date``, ``records`` (array of record texts), ``reason``
-    (null when usable) and ``usable``. The body is parsed once."""
+    (null when usable) and ``usable``."""
     with_records = fetches.withColumns(
         {DAY_COLUMN: day_label("fetched_at"), "records": J.parse_records("body")}
     )
@@ -27,7 +27,7 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     reason = (
         F.when(s.isNull() | (s != 200), F.lit(J.REASON_HTTP_STATUS))
         .when(b.isNull(), F.lit(J.REASON_NULL_BODY))
-        .when(recs.isNull() & F.from_json(b, J.OBJECT_TYPE).isNull(), F.lit(J.REASON_INVALID_JSON))
+        .when(recs.isNull() & ~J.is_json(b), F.lit(J.REASON_INVALID_JSON))
         .when(~J.is_object_array(recs), F.lit(J.REASON_NOT_ARRAY))
     )
     return with_records.withColumn("reason", reason).withColumn(

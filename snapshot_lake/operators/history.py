@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..spec import DAY_COLUMN, DECLARED_COLUMNS, ID_COLUMN, VERSION_COLUMNS
-from .sizing import broadcast_if_small
 
 
 def day_calendar(df: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def ids_per_day(df: DataFrame) -> DataFrame:
 
 def snapshot_diff(df: DataFrame) -> DataFrame:
     """Ids added to or removed from the snapshot between consecutive days."""
-    cal = broadcast_if_small(day_calendar(df))
+    cal = day_calendar(df)
     present = ids_per_day(df)
     here = present.join(cal, DAY_COLUMN)
     prev_ids = present.select(F.col(DAY_COLUMN).alias("prev_day"), ID_COLUMN)
@@ -73,9 +72,8 @@ def listing_lifetime(df: DataFrame) -> DataFrame:
         F.max(DAY_COLUMN).alias("last_seen"),
         F.count(F.lit(1)).alias("days_present"),
     )
-    small = broadcast_if_small(cal)
-    first_i = small.select(F.col(DAY_COLUMN).alias("first_seen"), F.col("day_index").alias("fi"))
-    last_i = small.select(F.col(DAY_COLUMN).alias("last_seen"), F.col("day_index").alias("li"))
+    first_i = cal.select(F.col(DAY_COLUMN).alias("first_seen"), F.col("day_index").alias("fi"))
+    last_i = cal.select(F.col(DAY_COLUMN).alias("last_seen"), F.col("day_index").alias("li"))
     return (
         per_id.join(first_i, "first_seen").join(last_i, "last_seen")
         .select(
@@ -103,7 +101,7 @@ def single_versions(df: DataFrame) -> DataFrame:
 def field_changes(df: DataFrame) -> DataFrame:
     """Field-level changes of ids present with one version on a day and on
     its previous day; null equals null and differs from any text."""
-    cal = broadcast_if_small(day_calendar(df).select(DAY_COLUMN, "prev_day"))
+    cal = day_calendar(df).select(DAY_COLUMN, "prev_day")
     one = single_versions(df)
     cur = one.join(cal, DAY_COLUMN).where(F.col("prev_day").isNotNull())
     prev = one.select(F.col(DAY_COLUMN).alias("prev_day"), ID_COLUMN, F.col("v").alias("pv"))

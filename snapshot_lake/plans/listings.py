@@ -212,12 +212,12 @@ RESTAMP_LISTINGS_SQL = f"SELECT {_COLS}, '20240901' AS process_date FROM listing
 LISTINGS_WITH_LOCATION_SQL = f"SELECT {_COLS}, process_date FROM listing_rows WHERE {_LOCATED}"
 
 GOLD_BY_LOCATION_SQL = f"""
-SELECT country, state, city, count(id) AS number_of_breweries, process_date
+SELECT country, state, city, count(id) AS listing_count, process_date
 FROM listing_rows WHERE {_LOCATED} GROUP BY process_date, country, state, city
 """
 
 GOLD_BY_TYPE_SQL = """
-SELECT brewery_type, count(id) AS number_of_breweries, process_date
+SELECT brewery_type, count(id) AS listing_count, process_date
 FROM listing_rows WHERE brewery_type IS NOT NULL
 GROUP BY process_date, brewery_type
 """
@@ -237,8 +237,8 @@ GOLD_CONSISTENCY_SQL = f"""
 WITH d AS (SELECT DISTINCT process_date FROM listing_rows),
 lr AS (SELECT process_date, count(*) AS n FROM listing_rows WHERE id IS NOT NULL AND {_LOCATED} GROUP BY 1),
 tr AS (SELECT process_date, count(*) AS n FROM listing_rows WHERE id IS NOT NULL AND brewery_type IS NOT NULL GROUP BY 1),
-lt AS (SELECT process_date, sum(number_of_breweries) AS n FROM ({GOLD_BY_LOCATION_SQL}) GROUP BY 1),
-tt AS (SELECT process_date, sum(number_of_breweries) AS n FROM ({GOLD_BY_TYPE_SQL}) GROUP BY 1)
+lt AS (SELECT process_date, sum(listing_count) AS n FROM ({GOLD_BY_LOCATION_SQL}) GROUP BY 1),
+tt AS (SELECT process_date, sum(listing_count) AS n FROM ({GOLD_BY_TYPE_SQL}) GROUP BY 1)
 SELECT d.process_date, coalesce(lr.n, 0) AS location_rows, coalesce(lt.n, 0)::BIGINT AS location_total,
        coalesce(tr.n, 0) AS type_rows, coalesce(tt.n, 0)::BIGINT AS type_total,
        coalesce(lr.n, 0) = coalesce(lt.n, 0) AND coalesce(tr.n, 0) = coalesce(tt.n, 0) AS consistent

@@ -49,7 +49,7 @@ def gold_write(spark: SparkSession, tables: str, root: str | None = None) -> Dat
     lake.write_gold(agg.gold_by_location(df), f"{root}/byLocation")
     lake.write_gold(agg.gold_by_type(df), f"{root}/byType")
     return lake.read_gold(spark, f"{root}/byLocation", ("country", "state", "city")).select(
-        "country", "state", "city", "number_of_breweries", DAY_COLUMN
+        "country", "state", "city", "listing_count", DAY_COLUMN
     )
 
 
@@ -63,7 +63,7 @@ def rerun_append(spark: SparkSession, tables: str, root: str | None = None) -> D
     lake.write_gold(counts, root, mode="append")
     lake.write_gold(counts, root, mode="append")
     return lake.read_gold(spark, root, ("country", "state", "city")).select(
-        "country", "state", "city", "number_of_breweries", DAY_COLUMN
+        "country", "state", "city", "listing_count", DAY_COLUMN
     )
 
 
@@ -95,7 +95,7 @@ PROJECT_COLUMNS_SQL = (
 )
 
 _GOLD_LOCATION = """
-SELECT country, state, city, count(id) AS number_of_breweries, process_date FROM listing_rows
+SELECT country, state, city, count(id) AS listing_count, process_date FROM listing_rows
 WHERE country IS NOT NULL AND country <> '' AND state IS NOT NULL AND state <> ''
   AND city IS NOT NULL AND city <> '' GROUP BY process_date, country, state, city
 """

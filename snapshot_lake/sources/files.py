@@ -1,9 +1,11 @@
-"""Streaming reads of Parquet tables stored as single files."""
+"""Streaming reads of Parquet tables stored as a file or as a folder of files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .lake import is_folder
+
 
 def split_path(path: str) -> tuple[str, str]:
     """``/a/b/t.parquet`` -> (``/a/b``, ``t.parquet``)."""
@@ -23,7 +25,7 @@ def read_parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").endswith(".parquet"):
+    if not is_folder(spark, path):
         folder, name = split_path(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

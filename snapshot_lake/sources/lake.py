@@ -7,8 +7,8 @@
 
 Writes *replace whole days*: a day already present is overwritten as one
 directory, so a location or page that vanished from the new load does not
-linger (a dynamic partition overwrite would keep it). Days not yet present are
-written together in one job. All partition values are read back as text, so
+linger (a dynamic partition overwrite would keep it). The input is evaluated
+once, however many days it replaces. All partition values are read back as text, so
 ``007`` stays ``007`` and ``20240501`` stays a label.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import check_day
-from ..operators.sizing import broadcast_if_small
+from ..session import work_dir
 from ..spec import DAY_COLUMN, DECLARED_COLUMNS, LOCATION_KEYS, SILVER_PARTITIONS
 
 MODES = ("replace_day", "append")
@@ -58,6 +58,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def _writer(df: DataFrame, fmt: str, compression: str | None, partition_cols: Sequence[str]):
     w = df.write.format(fmt)
     if compression:
@@ -76,11 +81,13 @@ def write_days(
     mode: str = "replace_day",
     one_file_per_leaf: bool = True,
     max_rows_per_file: int | None = None,
+    days: Sequence[str] = (),
 ) -> list[str]:
     """Write ``df`` partitioned by ``partition_cols`` (the first is the day).
 
-    ``replace_day`` replaces every day present in ``df``; ``append`` adds
-    files beside what is there (a same-day rerun then duplicates rows).
+    ``replace_day`` replaces every day present in ``df`` and empties those of
+    ``days`` that it has no rows for; ``append`` adds files beside what is
+    there (a same-day rerun then duplicates rows).
     With ``one_file_per_leaf`` rows are hash-partitioned by the partition
     columns first, so each leaf directory is written by exactly one task.
     ``max_rows_per_file`` bounds that instead: a leaf with ``n`` rows is
@@ -91,11 +98,20 @@ def write_days(
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     day_col, rest = partition_cols[0], list(partition_cols[1:])
-    days = sorted(r[0] for r in df.select(day_col).distinct().collect())
-    for d in days:
+    spark = df.sparkSession
+    stored = set(partition_values(spark, root, day_col)) if mode == "replace_day" else set()
+    staged = None
+    if stored:
+        # every day below reads its own part of this copy
+        staged = work_dir(spark, "days")
+        schema = df.schema
+        df.withColumn("_day", F.col(day_col)).write.partitionBy("_day").parquet(staged)
+        df = spark.read.schema(schema.add("_day", "string")).parquet(staged)
+        present = partition_values(spark, staged, "_day")
+    else:
+        present = sorted(r[0] for r in df.select(day_col).distinct().collect())
+    for d in (*present, *days):
         check_day(d)
-    if not days:
-        return []
 
     def shaped(frame: DataFrame, cols: Sequence[str]) -> DataFrame:
         # An explicit partition count keeps adaptive execution from merging
@@ -116,24 +132,26 @@ def write_days(
             "_h", F.xxhash64(*frame.columns, F.spark_partition_id()))
         sizes = keyed.groupBy(*names).agg(
             F.ceil(F.count(F.lit(1)) / F.lit(max_rows_per_file)).cast("long").alias("_files"))
-        salted = keyed.join(broadcast_if_small(sizes), names, "left").withColumn(
+        salted = keyed.join(sizes, names, "left").withColumn(
             "_salt", F.pmod(F.col("_h"), F.col("_files")))
         return salted.repartition(n, *names, "_salt").drop(*names, "_h", "_files", "_salt")
 
-    existing = set(partition_values(spark_of(df), root, day_col)) & set(days)
-    if mode == "append" or not existing:
-        _writer(shaped(df, partition_cols), fmt, compression, partition_cols).mode("append").save(root)
-        return days
-    fresh = [d for d in days if d not in existing]
-    if fresh:
-        part = df.where(F.col(day_col).isin(fresh))
-        _writer(shaped(part, partition_cols), fmt, compression, partition_cols).mode("append").save(root)
-    for d in sorted(existing):
-        part = df.where(F.col(day_col) == d).drop(day_col)
-        _writer(shaped(part, rest), fmt, compression, rest).mode("overwrite").save(
+    def part(chosen: Sequence[str]) -> DataFrame:
+        return df.where(F.col("_day").isin(list(chosen))).drop("_day")
+
+    if staged is None:
+        if present:
+            _writer(shaped(df, partition_cols), fmt, compression, partition_cols).mode("append").save(root)
+        return present
+    if fresh := sorted(set(present) - stored):
+        _writer(shaped(part(fresh), partition_cols), fmt, compression, partition_cols).mode("append").save(root)
+    for d in sorted(stored & {*present, *days}):
+        _writer(shaped(part([d]).drop(day_col), rest), fmt, compression, rest).mode("overwrite").save(
             f"{root.rstrip('/')}/{day_col}={d}"
         )
-    return days
+    fs, copy = _fs_and_path(spark, staged)
+    fs.delete(copy, True)
+    return present
 
 
 def write_parallelism(spark: SparkSession) -> int:
@@ -143,10 +161,6 @@ def write_parallelism(spark: SparkSession) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def _read(
     spark: SparkSession,
     fmt: str,
@@ -179,6 +193,7 @@ def write_bronze(
     root: str,
     partition_cols: Sequence[str] = (DAY_COLUMN,),
     mode: str = "replace_day",
+    days: Sequence[str] = (),
 ) -> list[str]:
     """Write envelope text, one per line, under one directory per day.
 
@@ -186,7 +201,7 @@ def write_bronze(
     """
     frame = envelopes.select(*partition_cols, BRONZE_VALUE)
     return write_days(frame, root, partition_cols, fmt="text", compression=None, mode=mode,
-                      one_file_per_leaf=False)
+                      one_file_per_leaf=False, days=days)
 
 
 def read_bronze(
@@ -256,7 +271,7 @@ def write_gold(df: DataFrame, root: str, mode: str = "replace_day") -> list[str]
 
 
 def read_gold(spark: SparkSession, root: str, columns: Sequence[str], day: str | None = None,
-              count_col: str = "number_of_breweries") -> DataFrame:
+              count_col: str = "listing_count") -> DataFrame:
     data = T.StructType(
         [T.StructField(c, T.StringType()) for c in columns] + [T.StructField(count_col, T.LongType())]
     )

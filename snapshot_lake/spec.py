@@ -20,6 +20,6 @@ LOCATION_KEYS: tuple[str, ...] = ("country", "state", "city")
 TYPE_KEYS: tuple[str, ...] = ("brewery_type",)
 SILVER_PARTITIONS: tuple[str, ...] = (DAY_COLUMN, *LOCATION_KEYS)
 
-COUNT_COLUMN = "number_of_breweries"
+COUNT_COLUMN = "listing_count"
 SUCCESS = "success"
 FAILED_STATES: tuple[str, ...] = ("failed", "upstream_failed")
