@@ -19,6 +19,7 @@ import numpy as np
 
 #: A byte that ends a text, and fills the context before its start; UTF-8 never has it.
 END = 0xFF
+_FREE = np.uint64((1 << 64) - 1)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -81,7 +82,7 @@ class ContextTree:
     def _learn_table(self, codes: np.ndarray, counts: np.ndarray, slots_log: int = 21) -> None:
         """Predictions of the trained codes, each in the slot its hash names; the commonest keeps a shared slot."""
         self.shift = np.uint64(64 - slots_log)
-        self.slot_code = np.full(1 << slots_log, (1 << 64) - 1, np.uint64)
+        self.slot_code = np.full(1 << slots_log, _FREE)
         self.slot_value = np.zeros(1 << slots_log, np.float32)
         codes = codes[np.argsort(counts, kind="stable")]
         slot = self._slot(codes)
@@ -110,7 +111,7 @@ class ContextTree:
                 known |= here
             bit = (byte >> np.uint64(7 - k)) & np.uint64(1)
             total += np.log10(np.where(bit == 1, chance, 1 - chance))
-        return total
+        return total.astype(np.float32)
 
     def score(self, codes: np.ndarray) -> np.ndarray:
         """``predict`` for many codes, most of which the training text holds."""
@@ -119,7 +120,13 @@ class ContextTree:
         new = np.flatnonzero(self.slot_code[slot] != codes)
         if len(new):
             distinct, at = np.unique(codes[new], return_inverse=True)
-            value[new] = self.predict(distinct)[at]
+            found = self.predict(distinct)
+            value[new] = found[at]
+            # free slots keep what was worked out for the texts to come
+            own = self._slot(distinct)
+            free = self.slot_code[own] == _FREE
+            own, first = np.unique(own[free], return_index=True)
+            self.slot_code[own], self.slot_value[own] = distinct[free][first], found[free][first]
         return value
 
 
