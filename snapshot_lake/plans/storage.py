@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.dates import day_label as label
 from ..session import read_table, work_dir
 from ..sources import lake
-from ..spec import DAY_COLUMN
+from ..spec import COUNT_COLUMN, DAY_COLUMN, LOCATION_KEYS, TYPE_KEYS
+from . import pipeline
 from .listings import LISTING_COLUMNS, latest_day, listings
 
 
@@ -53,6 +55,21 @@ def gold_write(spark: SparkSession, tables: str, root: str | None = None) -> Dat
     )
 
 
+def gold_publish(spark: SparkSession, tables: str, root: str | None = None, day: str | None = None) -> DataFrame:
+    """Publish one stored silver day (default: the latest) to both gold tables
+    and read them back together."""
+    root = root or work_dir(spark, "lake")
+    rows = listings(spark, tables).select(*LISTING_COLUMNS)
+    day = day or latest_day(rows)
+    lake.write_silver(rows.where(F.col(DAY_COLUMN) == day), f"{root}/silver")
+    pipeline.publish_gold(spark, f"{root}/silver", f"{root}/gold", day)
+    by_location = lake.read_gold(spark, f"{root}/gold/byLocation", LOCATION_KEYS, day)
+    by_type = lake.read_gold(spark, f"{root}/gold/byType", TYPE_KEYS, day)
+    both = by_location.withColumn("gold_table", F.lit("byLocation")).unionByName(
+        by_type.withColumn("gold_table", F.lit("byType")), allowMissingColumns=True)
+    return both.select("gold_table", *LOCATION_KEYS, *TYPE_KEYS, COUNT_COLUMN, DAY_COLUMN)
+
+
 def rerun_append(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Publish the location counts twice in append mode: a same-day rerun adds
     a second copy of every row instead of replacing the day."""
@@ -105,3 +122,12 @@ GOLD_WRITE_SQL = _GOLD_LOCATION
 RERUN_APPEND_SQL = f"{_GOLD_LOCATION} UNION ALL {_GOLD_LOCATION}"
 
 DAY_LABEL_SQL = "SELECT event_id, ts, strftime(ts, '%Y%m%d') AS process_date FROM events"
+
+GOLD_PUBLISH_SQL = f"""
+SELECT 'byLocation' AS gold_table, country, state, city, NULL AS brewery_type, listing_count, process_date
+FROM ({_GOLD_LOCATION}) WHERE process_date = (SELECT max(process_date) FROM listing_rows)
+UNION ALL
+SELECT 'byType', NULL, NULL, NULL, brewery_type, count(id), process_date FROM listing_rows
+WHERE brewery_type IS NOT NULL AND process_date = (SELECT max(process_date) FROM listing_rows)
+GROUP BY brewery_type, process_date
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import check_day
 from ..session import work_dir
-from ..spec import DAY_COLUMN, DECLARED_COLUMNS, LOCATION_KEYS, SILVER_PARTITIONS
+from ..spec import COUNT_COLUMN, DAY_COLUMN, DECLARED_COLUMNS, LOCATION_KEYS, SILVER_PARTITIONS
 
 MODES = ("replace_day", "append")
 
@@ -82,6 +82,7 @@ def write_days(
     one_file_per_leaf: bool = True,
     max_rows_per_file: int | None = None,
     days: Sequence[str] = (),
+    order: Sequence[str] = (),
 ) -> list[str]:
     """Write ``df`` partitioned by ``partition_cols`` (the first is the day).
 
@@ -93,7 +94,8 @@ def write_days(
     ``max_rows_per_file`` bounds that instead: a leaf with ``n`` rows is
     split over ``ceil(n / max_rows_per_file)`` tasks and files, so one hot
     leaf (a city holding a tenth of a day) no longer lands on one task.
-    Returns the days written.
+    The rows of a file are in order of the columns ``order``. Returns the days
+    written.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
@@ -136,17 +138,21 @@ def write_days(
             "_salt", F.pmod(F.col("_h"), F.col("_files")))
         return salted.repartition(n, *names, "_salt").drop(*names, "_h", "_files", "_salt")
 
+    def sorted_files(frame: DataFrame, cols: Sequence[str]) -> DataFrame:
+        frame = shaped(frame, cols)
+        return frame.sortWithinPartitions(*cols, *order) if order else frame
+
     def part(chosen: Sequence[str]) -> DataFrame:
         return df.where(F.col("_day").isin(list(chosen))).drop("_day")
 
     if staged is None:
         if present:
-            _writer(shaped(df, partition_cols), fmt, compression, partition_cols).mode("append").save(root)
+            _writer(sorted_files(df, partition_cols), fmt, compression, partition_cols).mode("append").save(root)
         return present
     if fresh := sorted(set(present) - stored):
-        _writer(shaped(part(fresh), partition_cols), fmt, compression, partition_cols).mode("append").save(root)
+        _writer(sorted_files(part(fresh), partition_cols), fmt, compression, partition_cols).mode("append").save(root)
     for d in sorted(stored & {*present, *days}):
-        _writer(shaped(part([d]).drop(day_col), rest), fmt, compression, rest).mode("overwrite").save(
+        _writer(sorted_files(part([d]).drop(day_col).coalesce(1) if order else part([d]).drop(day_col), rest), fmt, compression, rest).mode("overwrite").save(
             f"{root.rstrip('/')}/{day_col}={d}"
         )
     fs, copy = _fs_and_path(spark, staged)
@@ -265,9 +271,10 @@ def read_silver(
 # ---------------------------------------------------------------- gold
 
 def write_gold(df: DataFrame, root: str, mode: str = "replace_day") -> list[str]:
-    """Write a gold table as gzip Parquet partitioned by day."""
+    """Write a gold table as gzip Parquet partitioned by day, rows in key order."""
+    keys = [c for c in df.columns if c not in (DAY_COLUMN, COUNT_COLUMN)]
     return write_days(df, root, (DAY_COLUMN,), fmt="parquet", compression="gzip", mode=mode,
-                      one_file_per_leaf=True)
+                      one_file_per_leaf=True, order=keys)
 
 
 def read_gold(spark: SparkSession, root: str, columns: Sequence[str], day: str | None = None,
