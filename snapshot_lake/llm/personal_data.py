@@ -122,7 +122,8 @@ def features(text: str, span: Span) -> list[float]:
         span.kind, len(inside), sum(parts), len(parts), max(parts), min(parts), parts[0], parts[-1],
         inside.count(" "), inside.count("-"), inside.count("."), inside.count("("), inside.count(")"), len(set(digits)),
         float(span.kind == CARD and luhn(digits)), float(valid(span.kind, inside)),
-        _around(text[max(span.start - 2, 0) : max(span.start - 1, 0)]), _around(text[max(span.start - 1, 0) : span.start]),
+        # a phone may go on after a country code; of other kinds the neighbour can be another number
+        _around(text[max(span.start - 2, 0) : max(span.start - 1, 0)]) if span.kind == PHONE else 0, _around(text[max(span.start - 1, 0) : span.start]),
         _around(text[span.end : span.end + 1]),
     ]
 
