@@ -47,22 +47,28 @@ def _masked(codes: np.ndarray, length: int) -> np.ndarray:
 
 
 def _node_counts(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nodes and their counts of 0 and 1 from codes of a context and the byte after it."""
+    """Nodes and their counts of 0 and 1 from sorted codes of a context and the byte after it."""
+    if not len(codes):
+        return codes, np.zeros((2, 0))
     byte = codes & np.uint64(255)
-    keys, bits = [], []
-    for k in range(8):
-        keys.append((codes ^ byte) | np.uint64(1 << k) | (byte >> np.uint64(8 - k)))
-        bits.append((byte >> np.uint64(7 - k)) & np.uint64(1))
-    nodes, at = np.unique(np.concatenate(keys), return_inverse=True)
-    ones = np.bincount(at, np.concatenate(bits) * np.tile(counts, 8), len(nodes))
-    return nodes, np.stack([np.bincount(at, np.tile(counts, 8), len(nodes)) - ones, ones])
+    nodes, zeros, ones = [], [], []
+    for k in range(8):  # in the order of the codes, those of one node lie together
+        keys = (codes ^ byte) | np.uint64(1 << k) | (byte >> np.uint64(8 - k))
+        first = np.flatnonzero(np.diff(keys, prepend=keys[0] + np.uint64(1)))
+        set_ = np.add.reduceat(counts * ((byte >> np.uint64(7 - k)) & np.uint64(1)), first)
+        nodes.append(keys[first])
+        ones.append(set_)
+        zeros.append(np.add.reduceat(counts, first) - set_)
+    nodes = np.concatenate(nodes)
+    order = np.argsort(nodes)
+    return nodes[order], np.stack([np.concatenate(zeros)[order], np.concatenate(ones)[order]])
 
 
 class ContextTree:
     """A trained tree; ``levels[d]`` holds contexts of ``d`` bytes."""
 
     def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """``tables[d]``: codes (``d`` context bytes and the byte after them) and their counts."""
+        """``tables[d]``: sorted codes (``d`` context bytes and the byte after them) and their counts."""
         self.levels: list[Level] = []
         below: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
         for depth in range(len(tables) - 1, -1, -1):

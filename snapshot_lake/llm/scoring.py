@@ -156,6 +156,7 @@ def score_texts(docs: DataFrame, training: Column, depth: int = DEPTH) -> DataFr
     schema = [f"c{i} {source.schema[i].dataType.simpleString()}" for i in range(len(kept))]
     schema += ["row bigint", "tokens bigint", "known bigint", "base double", "score double", "bits double", "rare array<bigint>"]
     scored = stored(spark, source.mapInArrow(run, ", ".join(schema)), "scored-texts")
+    model.destroy()  # the scores are stored
     rare = scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count(F.lit(1)).alias("times"))
     rare = (
         rare.join(word_counts, "key", "left")
