@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="snapshot-lake-")
         spark.conf.set("spark.checkpoint.dir", root)
     jsc = spark.sparkContext
@@ -44,8 +46,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Python data sources and functions run inside executors' Python workers;
-    the package is zipped into the shared work folder and added with
-    ``addPyFile``, the programmatic form of ``--py-files``.
+    the package is zipped beside the driver and ``addPyFile``, the programmatic
+    form of ``--py-files``, sends it to them.
     """
     import os
     import zipfile
@@ -55,9 +57,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg_dir)
-    target = work_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "snapshot_lake.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="snapshot-lake-"), "snapshot_lake.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
