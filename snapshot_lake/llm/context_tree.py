@@ -6,9 +6,9 @@ counts, with a Krichevsky-Trofimov estimate. The weight of a node against its
 deeper contexts follows from how well each has coded the training text, and a
 prediction mixes the estimates of all depths by these weights.
 
-Contexts that were too rare to be in the model, or never seen, are predicted by
-the longest one that is: their share of a node's counts is coded by the node
-as one more context.
+Contexts that the training text never has are predicted by the longest one that
+it has. The tree can be built in parts: one for the short contexts, and others
+that each hold all longer contexts with certain last bytes.
 """
 
 from __future__ import annotations
@@ -64,76 +64,88 @@ def _node_counts(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[order], np.stack([np.concatenate(zeros)[order], np.concatenate(ones)[order]])
 
 
-class ContextTree:
-    """A trained tree; ``levels[d]`` holds contexts of ``d`` bytes."""
-
-    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """``tables[d]``: sorted codes (``d`` context bytes and the byte after them) and their counts."""
-        self.levels: list[Level] = []
-        below: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
-        for depth in range(len(tables) - 1, -1, -1):
-            nodes, counts = _node_counts(tables[depth][0], tables[depth][1].astype(float))
-            own = block_log_probability(*counts)
-            coded, weight = own, np.ones(len(nodes))
-            if below is not None and len(below[0]):
-                parent = np.searchsorted(nodes, _masked(below[0], depth + 1))
-                rest = np.maximum(counts - np.stack([np.bincount(parent, c, len(nodes)) for c in below[1]]), 0)
-                deeper = np.bincount(parent, below[2], len(nodes)) + block_log_probability(*rest)
-                coded = np.logaddexp(own, deeper) - np.log(2)
-                weight = np.exp(own - np.log(2) - coded)
-            self.levels.insert(0, Level(nodes, ((counts[1] + 0.5) / (counts.sum(axis=0) + 1)).astype(np.float32), weight.astype(np.float32)))
-            below = nodes, counts, coded
-        self._learn_table(tables[-1][0], tables[-1][1])
-
-    def _learn_table(self, codes: np.ndarray, counts: np.ndarray, slots_log: int = 21) -> None:
-        """Predictions of the trained codes, each in the slot its hash names; the commonest keeps a shared slot."""
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's values."""
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(at, values, len(keys))
+
+
+def fit_levels(codes: np.ndarray, counts: np.ndarray, lengths: range, deeper: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[list[Level], tuple[np.ndarray, np.ndarray]]:
+    """The levels of all context ``lengths``, and how well they code the text.
+
+    ``codes`` have a context of the greatest length and the byte after it.
+    ``deeper`` has, for nodes of that length, the log probability of the text by
+    all longer contexts; the same is returned for nodes one byte shorter than the
+    least length."""
+    levels = []
+    for length in reversed(lengths):
+        codes, counts = _summed(_masked(codes, length + 1), counts)
+        nodes, (zeros, ones) = _node_counts(codes, counts)
+        own = block_log_probability(zeros, ones)
+        coded, weight = own, np.ones(len(nodes))
+        if deeper is not None:
+            below = np.zeros(len(nodes))
+            below[np.searchsorted(nodes, deeper[0])] = deeper[1]
+            coded = np.logaddexp(own, below) - np.log(2)
+            weight = np.exp(own - np.log(2) - coded)
+        levels.insert(0, Level(nodes, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), weight.astype(np.float32)))
+        deeper = _summed(_masked(nodes, length), coded) if length else (nodes[:0], coded[:0])
+    return levels, deeper
+
+
+def predict(levels: list[Level], codes: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each code's last byte after the bytes before it.
+
+    ``levels[d]`` holds contexts of ``d`` bytes."""
+    byte = codes & np.uint64(255)
+    total = np.zeros(len(codes))
+    for k in range(8):
+        place = np.uint64(1 << k) | (byte >> np.uint64(8 - k))
+        chance, known = np.full(len(codes), 0.5), np.zeros(len(codes), bool)
+        for depth in range(len(levels) - 1, -1, -1):
+            nodes, one, weight = levels[depth]
+            if not len(nodes):
+                continue
+            keys = _masked(codes ^ byte, depth + 1) | place
+            at = np.minimum(np.searchsorted(nodes, keys), len(nodes) - 1)
+            here = nodes[at] == keys
+            mixed = np.where(known, weight[at] * one[at] + (1 - weight[at]) * chance, one[at])
+            chance = np.where(here, mixed, chance)
+            known |= here
+        bit = (byte >> np.uint64(7 - k)) & np.uint64(1)
+        total += np.log10(np.where(bit == 1, chance, 1 - chance))
+    return total.astype(np.float32)
+
+
+class Predictions:
+    """Worked-out predictions of many codes; the commonest are found at once, in the slot their hash names."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, values: np.ndarray, slots_log: int = 21) -> None:
+        order = np.argsort(codes)
+        self.codes, self.values = codes[order], values[order]
         self.shift = np.uint64(64 - slots_log)
         self.slot_code = np.full(1 << slots_log, _FREE)
         self.slot_value = np.zeros(1 << slots_log, np.float32)
-        codes = codes[np.argsort(counts, kind="stable")]
-        slot = self._slot(codes)
-        self.slot_code[slot] = codes
-        self.slot_value[slot] = self.predict(codes)
+        order = np.argsort(counts, kind="stable")  # the commonest keeps a shared slot
+        slot = self._slot(codes[order])
+        self.slot_code[slot] = codes[order]
+        self.slot_value[slot] = values[order]
 
     def _slot(self, codes: np.ndarray) -> np.ndarray:
         return (codes * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
 
-    def predict(self, codes: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each code's last byte after the bytes before it."""
-        byte = codes & np.uint64(255)
-        total = np.zeros(len(codes))
-        for k in range(8):
-            place = np.uint64(1 << k) | (byte >> np.uint64(8 - k))
-            chance, known = np.full(len(codes), 0.5), np.zeros(len(codes), bool)
-            for depth in range(len(self.levels) - 1, -1, -1):
-                nodes, one, weight = self.levels[depth]
-                if not len(nodes):
-                    continue
-                keys = _masked(codes ^ byte, depth + 1) | place
-                at = np.minimum(np.searchsorted(nodes, keys), len(nodes) - 1)
-                here = nodes[at] == keys
-                mixed = np.where(known, weight[at] * one[at] + (1 - weight[at]) * chance, one[at])
-                chance = np.where(here, mixed, chance)
-                known |= here
-            bit = (byte >> np.uint64(7 - k)) & np.uint64(1)
-            total += np.log10(np.where(bit == 1, chance, 1 - chance))
-        return total.astype(np.float32)
-
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        """``predict`` for many codes, most of which the training text holds."""
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each code, and the places of codes that are not here; their value is 0."""
         slot = self._slot(codes)
         value = self.slot_value[slot].astype(float)
-        new = np.flatnonzero(self.slot_code[slot] != codes)
-        if len(new):
-            distinct, at = np.unique(codes[new], return_inverse=True)
-            found = self.predict(distinct)
-            value[new] = found[at]
-            # free slots keep what was worked out for the texts to come
-            own = self._slot(distinct)
-            free = self.slot_code[own] == _FREE
-            own, first = np.unique(own[free], return_index=True)
-            self.slot_code[own], self.slot_value[own] = distinct[free][first], found[free][first]
-        return value
+        other = np.flatnonzero(self.slot_code[slot] != codes)
+        if not len(other) or not len(self.codes):
+            value[other] = 0
+            return value, other
+        at = np.minimum(np.searchsorted(self.codes, codes[other]), len(self.codes) - 1)
+        here = self.codes[at] == codes[other]
+        value[other] = np.where(here, self.values[at], 0)
+        return value, other[~here]
 
 
 def byte_codes(symbols: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

@@ -97,12 +97,28 @@ def test_next_row_by_descending_id(spark, monkeypatch):
 def test_context_tree_is_a_distribution_and_learns():
     text = np.frombuffer(b"abracadabra " * 50, np.uint8)
     codes, _ = context_tree.byte_codes(text, np.array([len(text)]), 2)
-    tables = [np.unique(codes & np.uint64((1 << 8 * (d + 1)) - 1), return_counts=True) for d in range(3)]
-    tree = context_tree.ContextTree(tables)
+    levels, _ = context_tree.fit_levels(*np.unique(codes, return_counts=True), range(3))
     after_br = np.uint64(ord("b") << 16 | ord("r") << 8) + np.arange(256, dtype=np.uint64)
-    chances = 10 ** tree.predict(after_br).astype(float)
+    value = context_tree.predict(levels, after_br)
+    chances = 10 ** value.astype(float)
     assert chances.sum() == pytest.approx(1, abs=1e-4) and chances[ord("a")] > 0.9
-    assert tree.score(after_br).tolist() == tree.score(after_br).tolist() == tree.predict(after_br).tolist()
+    kept = context_tree.Predictions(after_br[:200], np.arange(200), value[:200], slots_log=4)
+    found, missing = kept.find(after_br)
+    assert found[:200].tolist() == value[:200].tolist() and missing.tolist() == [*range(200, 256)]
+
+
+@pytest.mark.parametrize("common", [0, 500, 1 << 21])
+def test_text_scores_use_every_context(spark, monkeypatch, common):
+    monkeypatch.setattr(scoring, "COMMON_CODES", common)
+    texts = [t for t in odd_texts() if len(t or "") < 5_000]
+    got = scoring.score_texts(table(spark, texts), F.col("doc_id") % 3 != 0).collect()
+    data = [np.frombuffer(re.sub(r"[\x09-\x0D]", " ", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")).encode(), np.uint8) for t in texts]
+    codes = [context_tree.byte_codes(x, np.array([len(x)]), scoring.DEPTH)[0] for x in data]
+    seen, counts = np.unique(np.concatenate([c for k, c in enumerate(codes) if k % 3]), return_counts=True)
+    levels, _ = context_tree.fit_levels(seen, counts, range(scoring.DEPTH + 1))
+    for r in got:
+        score = context_tree.predict(levels, codes[r.doc_id]).sum(dtype=float)
+        assert r.score == pytest.approx(score, rel=1e-5) and r.bits_per_byte == pytest.approx(-score / math.log10(2) / len(codes[r.doc_id]), rel=1e-5)
 
 
 def test_word_scores_equal_brute_force(spark):
