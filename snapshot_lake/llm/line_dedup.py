@@ -1,28 +1,24 @@
-"""Passages that an earlier document already has, removed line by line.
+"""Passages that an earlier document already has, removed from the later ones.
 
 A text is folded into lines of about seven words. A line begins at each word
 whose hash is the least of the seven words around it, so a passage folds alike
-wherever it stands, also in the middle of a paragraph. Each line that occurs in
-several documents points to the first of them (the smallest id), never to all.
-
-A document is then aligned with every earlier one that its lines point to, as
-in a patience diff: of the lines that occur once in it, the longest series in
-the same order as in the earlier document anchors the alignment, and what is
-left is aligned again, so moved passages are found too. Aligned lines that
-follow each other make a block, and blocks of at least ``min_words`` words are
-deleted from the later document. The first document keeps its passages, and
-short common lines such as licence notes stay.
-
-A passage of 50 words is found inside longer lines too; a few words at its
-edges, which fold together with their surroundings, stay. A document that is a
+wherever it stands, also in the middle of a paragraph. From each line's begin,
+the next ``min_words`` words make a passage. One that occurs in several documents
+stays in the first of them (the smallest id) and is deleted from all others.
+
+What is deleted thus stands word for word, and in one piece, in one earlier
+document. Passages that overlap or follow each other go together, so longer ones
+go whole, wherever they moved. Common phrases in a row, each known from another
+place, stay, and so do short common lines such as licence notes.
+
+A few words at the edges of a passage, before its first line begins and after
+its last ``min_words`` words from a line's begin, stay. A document that is a
 copy ends up empty. Null texts stay null. Rows without an id are returned as
 they are, and rows with the same id count as one document.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,12 +31,12 @@ from .text import Words, hashed_words, mixed, stored, text_blocks
 REACH = 3
 
 
-def fold(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each line its hash and its first word, and where each text's lines end."""
+def line_begins(words: Words) -> np.ndarray:
+    """The first word of each line of all texts."""
     hashes, n = words.hashes, len(words.hashes)
     sizes = np.diff(words.ends, prepend=0)
     if not n:
-        return hashes, np.zeros(0, np.int64), np.zeros(len(sizes), np.int64)
+        return np.zeros(0, np.int64)
     # texts lie apart, so that no word sees those of another text
     where = np.arange(n) + REACH * (1 + np.repeat(np.arange(len(sizes)), sizes))
     apart = np.full(n + REACH * (len(sizes) + 1), np.iinfo(np.uint64).max, np.uint64)
@@ -49,78 +45,44 @@ def fold(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for k in range(1, REACH + 1):
         begins &= (hashes < apart[where - k]) & (hashes <= apart[where + k])
     begins[(words.ends - sizes)[sizes > 0]] = True
-    first = np.flatnonzero(begins)
-    place = np.arange(n) - np.repeat(first, np.diff(first, append=n))
-    factors = mixed(np.arange(1, int(place.max()) + 2, dtype=np.uint64)) | np.uint64(1)
-    return mixed(np.add.reduceat(hashes * factors[place], first)), first, np.searchsorted(first, words.ends)
+    return np.flatnonzero(begins)
+
+
+def passages(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each passage of ``size`` words its hash, its first word and its text.
+
+    They leave no gap: longer lines hold several, and one ends with the text."""
+    begins = line_begins(words)
+    pieces = -(-np.diff(begins, append=len(words.hashes)) // size)
+    first = np.repeat(begins, pieces) + size * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    text = np.searchsorted(words.ends, first, side="right")
+    inside = first + size <= words.ends[text]
+    long = np.flatnonzero(np.diff(words.ends, prepend=0) >= size)
+    first, text = np.concatenate([first[inside], words.ends[long] - size]), np.concatenate([text[inside], long])
+    hashes = np.zeros(len(first), np.uint64)
+    for k, factor in enumerate(mixed(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)):
+        hashes += words.hashes[first + k] * factor
+    return mixed(hashes), first, text
 
 
-def first_lines(docs: DataFrame, key: str) -> DataFrame:
-    """(id, lines): for each document the lines that an earlier one has, as (line, first, at)."""
+def known_passages(docs: DataFrame, size: int, key: str) -> DataFrame:
+    """(id, known): for each document the hashes of its passages that an earlier one has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, ends in text_blocks(batches):
-            lines, _, line_ends = fold(hashed_words(data, ends))
-            n = np.diff(line_ends, prepend=0)
-            at = np.arange(len(lines)) - np.repeat(line_ends - n, n)
-            owner = np.repeat(np.arange(len(n)), n)
-            # a line that repeats within its text counts where it comes first
-            _, once = np.unique(lines ^ mixed(owner.astype(np.uint64)), return_index=True)
-            columns = [lines[once].view(np.int64), part.column("id").to_numpy()[owner[once]], at[once].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["line", "id", "at"])
+            hashes, _, text = passages(hashed_words(data, ends), size)
+            # a passage that repeats within its text counts once
+            _, once = np.unique(hashes ^ mixed(text.astype(np.uint64)), return_index=True)
+            once.sort()
+            columns = [hashes[once].view(np.int64), part.column("id").to_numpy()[text[once]]]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["passage", "id"])
 
     some = docs.where(F.col(key).isNotNull() & F.col("text").isNotNull())
-    lines = some.select(F.col(key).cast("long").alias("id"), "text").mapInArrow(run, "line bigint, id bigint, at int")
-    lines = stored(docs.sparkSession, lines, "folded-lines")
-    holders = lines.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("at", "id").alias("first_at"))
-    later = lines.join(holders.where("first < last"), "line").where("id > first")
-    return later.groupBy("id").agg(F.collect_list(F.struct("line", "first", F.col("first_at").alias("at"))).alias("lines"))
-
-
-def longest_rise(values: list[int]) -> list[int]:
-    """Places of a longest strictly rising series."""
-    tops: list[int] = []
-    ends: list[int] = []
-    before = []
-    for k, value in enumerate(values):
-        at = bisect_left(tops, value)
-        before.append(ends[at - 1] if at else -1)
-        tops[at : at + 1] = [value]
-        ends[at : at + 1] = [k]
-    chain = []
-    k = ends[-1] if ends else -1
-    while k >= 0:
-        chain.append(k)
-        k = before[k]
-    return chain[::-1]
-
-
-def aligned_lines(lines: list[int], known: dict[int, tuple[int, int]]) -> np.ndarray:
-    """Which lines of a text are aligned with an earlier document.
-
-    ``known``: for a line's hash the earlier document and its place there."""
-    aligned = np.zeros(len(lines), bool)
-    pairs = defaultdict(list)
-    for k, line in enumerate(lines):
-        if line in known:
-            first, at = known[line]
-            pairs[first].append((k, at))
-    for rest in pairs.values():
-        while rest:
-            times = defaultdict(int)
-            for _, at in rest:
-                times[at] += 1
-            anchors = [p for p in rest if times[p[1]] == 1] or rest
-            for k in (chain := {anchors[x][0] for x in longest_rise([at for _, at in anchors])}):
-                aligned[k] = True
-            rest = [p for p in rest if p[0] not in chain]
-    return aligned
-
-
-def blocks(aligned: np.ndarray, sizes: np.ndarray, min_words: int) -> np.ndarray:
-    """The aligned lines that lie in runs of at least ``min_words`` words."""
-    run = np.cumsum(np.diff(aligned, prepend=False))
-    return aligned & (np.bincount(run, sizes * aligned)[run] >= min_words)
+    found = some.select(F.col(key).cast("long").alias("id"), "text").mapInArrow(run, "passage bigint, id bigint")
+    found = stored(docs.sparkSession, found, "passages")
+    holders = found.groupBy("passage").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    later = found.join(holders.where("first < last"), "passage").where("id > first")
+    return later.groupBy("id").agg(F.collect_list("passage").alias("known"))
 
 
 def remove_shared_passages(docs: DataFrame, min_words: int = 20, key: str = "doc_id") -> DataFrame:
@@ -133,28 +95,30 @@ def remove_shared_passages(docs: DataFrame, min_words: int = 20, key: str = "doc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, ends in text_blocks(batches):
             texts, removed = part.column("text").to_pylist(), np.zeros(len(ends), np.int64)
-            shared = part.column("lines").to_pylist()
-            if any(shared):
+            known = part.column("known")
+            if known.null_count < len(known):
                 words = hashed_words(data, ends)
-                lines, first, line_ends = fold(words)
-                sizes = np.diff(first, append=len(words.hashes))
-                starts = words.starts[first]
-                begin, text_begin = 0, 0
-                for k, (end, text_end) in enumerate(zip(line_ends.tolist(), ends.tolist())):
-                    if shared[k] and end > begin:
-                        known = {x["line"]: (x["first"], x["at"]) for x in shared[k]}
-                        gone = blocks(aligned_lines(lines[begin:end].view(np.int64).tolist(), known), sizes[begin:end], min_words)
-                        if gone.any():
-                            cuts = [text_begin, *starts[begin + 1 : end].tolist(), text_end]
-                            left = b"".join(data[a:b].tobytes() for a, b, x in zip(cuts, cuts[1:], gone) if not x)
-                            texts[k] = left.decode("utf-8").strip()
-                            removed[k] = sizes[begin:end][gone].sum()
-                    begin, text_begin = end, text_end
+                hashes, first, text = passages(words, min_words)
+                order = np.argsort(text, kind="stable")
+                hashes, first = hashes[order].view(np.int64), first[order]
+                passage_ends = np.searchsorted(text[order], np.arange(len(ends)), side="right")
+                for k in np.flatnonzero(known.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                    own = slice(passage_ends[k - 1] if k else 0, passage_ends[k])
+                    begin, end = words.ends[k - 1] if k else 0, words.ends[k]
+                    shared = first[own][np.isin(hashes[own], known[k].values.to_numpy())] - begin
+                    change = np.bincount(shared, minlength=end - begin + 1) - np.bincount(shared + min_words, minlength=end - begin + 1)
+                    gone = np.cumsum(change)[:-1] > 0
+                    if gone.any():
+                        turns = np.flatnonzero(np.diff(gone)) + 1
+                        cuts = [ends[k - 1] if k else 0, *words.starts[begin + turns], ends[k]]
+                        left = b"".join(data[a:b].tobytes() for a, b in list(zip(cuts, cuts[1:]))[int(gone[0]) :: 2])
+                        texts[k] = left.decode("utf-8").strip()
+                        removed[k] = gone.sum()
             columns = [*(part.column(f"c{i}") for i in range(len(kept))), pa.array(texts, pa.string()), pa.array(removed)]
             yield pa.RecordBatch.from_arrays(columns, [*(f"c{i}" for i in range(len(kept))), "text", "removed"])
 
     source = docs.select(*(docs[c].alias(f"c{i}") for i, c in enumerate(kept)), docs[key].cast("long").alias("id"), "text")
-    joined = source.join(first_lines(docs, key), "id", "left").drop("id")
+    joined = source.join(known_passages(docs, min_words, key), "id", "left").drop("id")
     schema = ", ".join([*(f"c{i} {source.schema[i].dataType.simpleString()}" for i in range(len(kept))), "text string, removed bigint"])
     found = joined.mapInArrow(run, schema)
     names = {c: F.col(f"c{i}").alias(c) for i, c in enumerate(kept)} | {"text": F.col("text")}

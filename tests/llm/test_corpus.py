@@ -14,6 +14,7 @@ import corpus_pipeline
 from snapshot_lake.llm import (
     context_tree, extraction, fingerprints, line_dedup, mixing, near_duplicates, neighbours, packing, personal_data, quality, scoring, succession,
 )
+from snapshot_lake.llm.text import hashed_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 VOCABULARY = [a + b for a in "ka lo mi ru se ti vo".split() for b in "ben dor fin gal hum jet".split()]
@@ -72,9 +73,21 @@ def test_shared_passages_go_from_later_documents(spark):
     assert got[1].text.startswith(words(23, 30)[:100]) and got[1].removed_words >= 35
 
 
-def test_moved_blocks_align():
-    known = {line: (1, at) for at, line in enumerate("abcdef")}
-    assert line_dedup.aligned_lines(list("defxabc"), known).tolist() == [True] * 3 + [False] + [True] * 3
+def test_moved_passages_go(spark):
+    a, b = words(25, 60), words(26, 60)
+    texts = [f"{a} {b}", f"{b} {words(27, 9)} {a}", f"{a} {b}", "na " * 90, "na " * 90]
+    got = {r.doc_id: r for r in line_dedup.remove_shared_passages(table(spark, texts)).collect()}
+    assert got[1].removed_words >= 90 and words(27, 9) in got[1].text
+    assert [(got[k].text, got[k].removed_words) for k in (2, 4)] == [("", 120), ("", 90)]
+
+
+def test_known_phrases_in_another_order_stay(spark):
+    text = words(28, 400).split()
+    begins = line_dedup.line_begins(hashed_words(np.frombuffer(" ".join(text).encode(), np.uint8), np.array([len(" ".join(text))])))
+    phrases = [" ".join(text[a:b]) for a, b in zip(begins, [*begins[1:], len(text)])]
+    texts = [" ".join(phrases[::-1]), " ".join(text)]
+    got = line_dedup.remove_shared_passages(table(spark, texts)).collect()
+    assert {r.doc_id: (r.text, r.removed_words) for r in got} == {k: (t, 0) for k, t in enumerate(texts)}
 
 
 def test_fingerprints_estimate_similarity(spark):
