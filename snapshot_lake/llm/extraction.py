@@ -4,8 +4,9 @@ A page is read once as a stream of parser events and cut into lines, one for
 each block of text. A line's ratio is its length over the tags in it. Ratios
 are smoothed along the page with a Gaussian, and a threshold splits the lines
 into a content and a clutter cluster. The content lines choose the part of the
-page that holds the article; every line of that part is returned, so short
-paragraphs between long ones are kept.
+page that hold the article, and every line of those parts is returned, so short
+paragraphs between long ones are kept. Parts that the page marks as an article
+are taken if they hold most of the content.
 
 Lines inside elements that name themselves as clutter (menus, footers, forms,
 adverts, comments and the like) never count. Null or empty pages, and pages
@@ -47,17 +48,21 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that a new one of the same group closes when left open.
 CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+#: Clusters whose ratios differ by less than this factor are both content.
+ONE_CLUSTER = 3
+
 _SPACE = re.compile(r"\s+")
 _NAME = re.compile(r"[a-z]+")
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags in it, numbers of the enclosing regions, in an article)."""
+    """Collects (text, tags in it, numbers of the enclosing regions, whether it is a heading)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.articles: set[int] = set()
+        self.pages: set[int] = {0}  # regions that hold the whole page
         self._open: list[tuple[str, bool, tuple[int, ...], bool]] = [("", False, (0,), False)]
         self._text: list[str] = []
         self._tags = 0
@@ -66,7 +71,7 @@ class _Lines(HTMLParser):
     def flush(self) -> None:
         text = _SPACE.sub(" ", "".join(self._text)).strip()
         if text:
-            self.lines.append((text, self._tags, self._open[-1][2]))
+            self.lines.append((text, self._tags, self._open[-1][2], any(t in HEADINGS for t, *_ in self._open[-4:])))
         self._text, self._tags = [], 0
 
     def _is_clutter(self, tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
@@ -101,6 +106,8 @@ class _Lines(HTMLParser):
         if tag in REGIONS:
             self._regions += 1
             regions = (*regions, self._regions)
+            if tag in ("html", "body"):
+                self.pages.add(self._regions)
             if tag in ("article", "main") and not clutter:
                 in_article = True
                 self.articles.add(self._regions)
@@ -128,49 +135,75 @@ class _Lines(HTMLParser):
 
 def content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     """Which lines belong to the content cluster of the smoothed ratios."""
-    ratios = lengths / np.maximum(tags, 1)
+    ratios = np.log1p(lengths / np.maximum(tags, 1))
     reach = int(3 * sigma)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
-    smooth = np.convolve(ratios, kernel / kernel.sum(), "full")[reach : reach + len(ratios)]
+    smooth, weight = (np.convolve(x, kernel, "full")[reach : reach + len(ratios)] for x in (ratios, np.ones(len(ratios))))
+    smooth /= weight
     cut = smooth.mean()
     for _ in range(20):  # the threshold half-way between the two clusters' means
         high = smooth >= cut
-        if high.all():
+        if high.all() or not high.any():
             break
-        new = (smooth[high].mean() + smooth[~high].mean()) / 2
-        if new == cut:
+        means = smooth[high].mean(), smooth[~high].mean()
+        if means[0] - means[1] < np.log(ONE_CLUSTER):
+            return np.ones(len(ratios), bool)
+        if sum(means) / 2 == cut:
             break
-        cut = new
-    return smooth >= cut
-
-
-def main_text(html: str | None, share: float = 0.6) -> str:
+        cut = sum(means) / 2
+    return smooth >= min(cut, smooth.max())
+
+
+def unmarked_lines(regions: list[tuple[int, ...]], headings: list[bool], chosen: np.ndarray, pages: set[int]) -> np.ndarray:
+    """Which lines belong to the article of a page that marks none.
+
+    ``chosen`` are the numbers of the content lines. The innermost region that
+    holds them all is returned whole. If that is the page itself, the regions in
+    it before the first and after the last one with content lines are left out,
+    but for headings right before the first."""
+    around = regions[chosen[0]]
+    for k in chosen:
+        around = tuple(a for a, b in zip(around, regions[k]) if a == b)
+    depth = len(around)
+    taken = np.array([r[:depth] == around for r in regions])
+    if around[-1] in pages:
+        parts = [r[depth] if len(r) > depth else 0 for r in regions]
+        first, last = int(chosen[0]), int(chosen[-1])
+        while first and parts[first] and taken[first - 1] and parts[first - 1] == parts[first]:
+            first -= 1
+        while last + 1 < len(parts) and parts[last] and taken[last + 1] and parts[last + 1] == parts[last]:
+            last += 1
+        while first and headings[first - 1]:
+            first -= 1
+        place = np.arange(len(parts))
+        taken &= (place >= first) & (place <= last) | (np.array(parts) == 0)
+    return taken
+
+
+def main_text(html: str | None) -> str:
     """The article of a page, one line for each of its blocks.
 
     It is made of the elements that the page marks as an article and that hold
-    content lines; on a page without such marks it is the innermost part that
-    holds at least ``share`` of the text in content lines."""
+    content lines. If they hold less than half of the text in content lines, or
+    the page has no such marks, it is made of all regions with content lines."""
     if not html:
         return ""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.flush()
-    lines = parser.lines
-    if not lines:
+    if not parser.lines:
         return ""
-    lengths = np.array([len(t) for t, _, _ in lines])
-    chosen = content_lines(lengths, np.array([n for _, n, _ in lines]))
-    articles: set[int] = set()
-    held: dict[int, int] = {}
-    for k in np.flatnonzero(chosen):
-        regions = lines[k][2]
-        articles.update(parser.articles.intersection(regions))
-        for region in regions:
-            held[region] = held.get(region, 0) + int(lengths[k])
-    if not articles:  # regions are numbered in page order: the largest number is the innermost
-        articles = {max(r for r, n in held.items() if n >= share * held[0])}
-    return "\n".join(text for text, _, regions in lines if articles.intersection(regions))
+    texts, tags, regions, headings = map(list, zip(*parser.lines))
+    lengths = np.array([len(t) for t in texts])
+    chosen = np.flatnonzero(content_lines(lengths, np.array(tags)))
+    marked = [parser.articles.intersection(regions[k]) for k in chosen]
+    if 2 * sum(lengths[k] for k, m in zip(chosen, marked) if m) >= lengths[chosen].sum():
+        articles = set().union(*marked)
+        taken = [bool(articles.intersection(r)) for r in regions]
+    else:
+        taken = unmarked_lines(regions, headings, chosen, parser.pages)
+    return "\n".join(text for text, t in zip(texts, taken) if t)
 
 
 def _texts(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -180,6 +180,20 @@ def test_main_text_of_a_page():
     assert extraction.main_text(None) == extraction.main_text("") == extraction.main_text("<p></p>") == ""
 
 
+def test_main_text_in_several_unmarked_parts():
+    a, b, c = words(1, 130), words(2, 70), words(3, 60)
+    menu = "<div><a href=/>Home</a> <a href=/a>About</a> <a href=/b>More</a></div>" * 3
+    page = f"<html><body>{menu}<div><h1>Head</h1></div><div><p>{a}</p></div><div><p>Short.</p></div><section><p>{b}</p><p>End.</p></section>{menu}</body></html>"
+    assert extraction.main_text(page) == f"Head\n{a}\nShort.\n{b}\nEnd."
+    page = f"<body>{menu}<div><div>By X</div><div>{a}</div><div>{b}</div><div>{c}</div></div>{menu}</body>"
+    assert extraction.main_text(page) == f"By X\n{a}\n{b}\n{c}"
+    page = f"<body>{menu}<div>{words(4, 900)}</div><div>{a}</div><div><p>{b}</p><p>{c}</p></div>{menu}</body>"
+    assert extraction.main_text(page) == f"{words(4, 900)}\n{a}\n{b}\n{c}"
+    assert extraction.main_text(f"<body><div>{a}</div><div>{b}</div></body>") == f"{a}\n{b}"
+    page = f"<body><div><p>{a}</p><p>{b}</p></div><article><p>{c}</p></article></body>"
+    assert extraction.main_text(page) == f"{a}\n{b}\n{c}"
+
+
 def test_nearest_equal_brute_force(spark):
     vectors = np.random.default_rng(3).normal(size=(300, 16))
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(300, None), (301, [0.0] * 16), (302, [math.nan] * 16), (303, [None] * 16)]
