@@ -36,6 +36,8 @@ CLUTTER = frozenset(
     "aside button canvas datalist dialog footer form head iframe menu nav noscript object option script select style svg "
     "template textarea title video audio".split()
 )
+# Elements that can stand in a head; any other one ends a head left open.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Words in class, id or role that mark an element as clutter.
 CLUTTER_NAMES = frozenset(
     "ad ads advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -90,6 +92,8 @@ class _Lines(HTMLParser):
         return False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self._open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close("head")
         if tag in BLOCKS:
             self.flush()
             if self._open[-1][0] == "p" or any(t == "p" for t, *_ in self._open[-4:]):
@@ -129,6 +133,8 @@ class _Lines(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and data.strip():
+            self._close("head")
         if not self._open[-1][1]:
             self._text.append(data)
 

@@ -194,6 +194,12 @@ def test_main_text_in_several_unmarked_parts():
     assert extraction.main_text(page) == f"{a}\n{b}\n{c}"
 
 
+@pytest.mark.parametrize("begin", ["<body>", "<body><div>", "<div>", "<p>", ""])
+def test_main_text_after_a_head_left_open(begin):
+    text = words(1, 60)
+    assert extraction.main_text(f"<html><head><meta charset=utf-8><title>T</title><noscript><img src=x></noscript>{begin}{text}") == text
+
+
 def test_nearest_equal_brute_force(spark):
     vectors = np.random.default_rng(3).normal(size=(300, 16))
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(300, None), (301, [0.0] * 16), (302, [math.nan] * 16), (303, [None] * 16)]
