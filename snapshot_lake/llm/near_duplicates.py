@@ -16,8 +16,9 @@ Work is spread so that no group has to fit one task:
    already need no comparison, and a task returns at most one link a document.
 
 Every link between documents of a group is found or implied by others, so the
-components are exact but for pairs that share no band: at the default threshold
-of 0.85 fewer than 1 in 20,000 pairs, and fewer above it.
+components are exact but for pairs that share no band. The bands are sized for the
+asked similarity, so that these are fewer than 1 in 20,000 pairs of exactly that
+similarity, and fewer above it.
 
 Documents without words are linked with nothing. Rows without an id are linked
 with nothing and kept. Rows with the same id count as one document.
@@ -37,8 +38,8 @@ from ..session import checkpoint_root
 from .text import Words, hashed_words, mixed, stored, text_blocks
 
 PERMUTATIONS = 128
-#: Signature values in a band; with 2 * 128 values there are 32 bands.
-BAND_ROWS = 8
+#: The share of pairs at the asked similarity that may share no band.
+MISSED = 1 / 20_000
 #: Shingles of a block, each document counted with DOCUMENT_SHINGLES more.
 BLOCK_SHINGLES = 1_000_000
 DOCUMENT_SHINGLES = 2_000
@@ -68,20 +69,28 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets) if sets else hashes[:0], np.cumsum([len(s) for s in sets], dtype=np.int64)
 
 
-def band_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A row of band hashes for each set; ``starts`` is where each set begins, none empty."""
+def band_rows(percent: int) -> int:
+    """The most signature values a band can have for pairs of this similarity to share one."""
+    missed = [(1 - (percent / 100) ** rows) ** (2 * PERMUTATIONS // rows) for rows in range(1, PERMUTATIONS + 1)]
+    return max((rows for rows, m in enumerate(missed, 1) if m <= MISSED), default=1)
+
+
+def band_keys(shingles: np.ndarray, starts: np.ndarray, rows: int) -> np.ndarray:
+    """A row of hashes of bands of ``rows`` values for each set; ``starts`` is where each set begins, none empty."""
     signature = np.empty((len(starts), 2 * PERMUTATIONS), np.uint64)
     for k, factor in enumerate(_FACTORS):
         permuted = (shingles ^ (factor >> np.uint64(7))) * factor
         signature[:, 2 * k] = np.minimum.reduceat(permuted, starts)
         signature[:, 2 * k + 1] = np.maximum.reduceat(permuted, starts)
-    signature = mixed(signature).reshape(len(starts), -1, BAND_ROWS)
-    bands = np.arange(signature.shape[1], dtype=np.uint64)
-    return mixed((signature * _FACTORS[:BAND_ROWS]).sum(axis=2) + bands)
+    n_bands = 2 * PERMUTATIONS // rows
+    signature = mixed(signature[:, : n_bands * rows]).reshape(len(starts), n_bands, rows)
+    bands = np.arange(n_bands, dtype=np.uint64)
+    return mixed((signature * _FACTORS[:rows]).sum(axis=2) + bands)
 
 
-def fingerprints(docs: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
+def fingerprints(docs: DataFrame, size: int, percent: int, key: str = "doc_id") -> DataFrame:
     """(id, n_shingles, set_a, set_b, bands) of every row; the two set columns name the set."""
+    rows = band_rows(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, ends in text_blocks(batches):
@@ -89,11 +98,11 @@ def fingerprints(docs: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
             n = np.diff(set_ends, prepend=0)
             some = np.flatnonzero(n)
             starts = (set_ends - n)[some]
-            names, bands = np.zeros((2, len(n)), np.uint64), np.zeros((len(n), 2 * PERMUTATIONS // BAND_ROWS), np.uint64)
+            names, bands = np.zeros((2, len(n)), np.uint64), np.zeros((len(n), 2 * PERMUTATIONS // rows), np.uint64)
             if len(some):
                 names[0, some] = np.add.reduceat(shingles, starts)
                 names[1, some] = np.add.reduceat(mixed(shingles), starts)
-                bands[some] = band_keys(shingles, starts)
+                bands[some] = band_keys(shingles, starts, rows)
             lists = pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * bands.shape[1], bands.view(np.int64).ravel())
             columns = [part.column("id"), pa.array(n), *map(pa.array, names.view(np.int64)), lists]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_a", "set_b", "bands"])
@@ -189,7 +198,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     (whole numbers) and ``text``."""
     spark = docs.sparkSession
     checkpoint_root(spark)
-    prints = stored(spark, fingerprints(docs, size, key), "fingerprints")
+    prints = stored(spark, fingerprints(docs, size, percent, key), "fingerprints")
     same_set = ["set_a", "set_b", "n_shingles"]
     some = prints.where("n_shingles > 0 and id is not null")
     sets = stored(spark, some.groupBy(*same_set).agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "shingle-sets")

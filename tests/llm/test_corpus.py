@@ -63,6 +63,16 @@ def test_blocks_of_a_large_group_find_the_same_links(spark, monkeypatch):
     assert {r.component_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()} == {0}
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 90])
+def test_similar_sets_share_a_band(percent):
+    sets = np.random.default_rng(7).integers(0, 1 << 63, (4000, 200), np.uint64)
+    own = 100 - percent  # values of each set that the other lacks, of 200 in both together
+    a, b = sets[:, : 200 - own], sets[:, own:]
+    starts = np.arange(len(sets)) * a.shape[1]
+    keys = [near_duplicates.band_keys(np.ascontiguousarray(x).ravel(), starts, near_duplicates.band_rows(percent)) for x in (a, b)]
+    assert (keys[0] == keys[1]).any(axis=1).all()
+
+
 def test_shared_passages_go_from_later_documents(spark):
     passage = words(20, 55)
     texts = [f"{words(21, 40)} {passage} {words(22, 40)}", f"{words(23, 30)}\n{passage}", passage, None, "", words(24, 70), "Released under a licence.", "Released under a licence."]
