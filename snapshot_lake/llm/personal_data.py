@@ -42,7 +42,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # runs of numbers with signs between them, and email addresses in words
 _NUMBERS = re.compile(r"[0-9](?:[0-9\x20().+-]{0,3}[0-9])*")
-_SPELLED = re.compile(r"[A-Za-z0-9._%+-]{1,64}\x20?[\[(]?(?:@|\bat\b)[\])]?\x20?[A-Za-z0-9-]{1,63}(?:\x20?[\[(]?\bdot\b[\])]?\x20?[A-Za-z0-9-]{1,63})+")
+_SPELLED = re.compile(r"[A-Za-z0-9._%+-]{1,64}\x20?[\[(]?(?:@|\b[Aa][Tt]\b)[\])]?\x20?[A-Za-z0-9-]{1,63}(?:\x20?[\[(]?\b[Dd][Oo][Tt]\b[\])]?\x20?[A-Za-z0-9-]{1,63})+")
 _DIGITS = re.compile(r"[0-9]+")
 
 
@@ -88,7 +88,7 @@ def plain_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> Iterator[Span]:
     """Everything that might be personal data, with overlaps."""
-    if "dot" in text:
+    if "dot" in text.lower():
         yield from (Span(EMAIL, *m.span()) for m in _SPELLED.finditer(text))
     for run in _NUMBERS.finditer(text):
         if run.end() - run.start() < 7:
@@ -96,7 +96,7 @@ def candidates(text: str) -> Iterator[Span]:
         groups = [m.span() for m in _DIGITS.finditer(text, *run.span())]
         for k, (start, _) in enumerate(groups):
             n = 0
-            for j, (a, end) in enumerate(groups[k : k + 7], 1):
+            for j, (a, end) in enumerate(groups[k : k + 19], 1):
                 n += end - a
                 if n > 19:
                     break

@@ -170,6 +170,12 @@ def test_personal_data_in_merged_numbers():
     assert personal_data.redacted("a b@c.d e", [(0, 2, 7, True)]) == "a <email> e"
 
 
+@pytest.mark.parametrize("text", ["jo (AT) example (DOT) org", "jo At example Dot org", "21 25 55 01 47 88 31 9", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1"])
+def test_candidates_in_any_spelling(text):
+    # made-up personal data
+    assert text in {text[c.start : c.end] for c in personal_data.candidates(text)}
+
+
 def test_quality_rules_on_held_out_texts(spark):
     good = [". ".join(words(k * 9 + j, 12) for j in range(8)) for k in range(200)]
     bad = [" ".join(f"{w.upper()}!!" for w in words(k, 60).split()) for k in range(200)]
