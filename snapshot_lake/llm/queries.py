@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from . import extraction, fingerprints, line_dedup, mixing, near_duplicates, neighbours, packing, personal_data, quality, scoring, succession
+from . import (
+    byte_pairs, extraction, fingerprints, line_dedup, mixing, near_duplicates, neighbours, packing, personal_data, quality, resampling, scoring, succession,
+)
 from .text import held_out, stored
 
 GOOD_SCORE = 0.3
@@ -109,3 +111,20 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-identical documents that each one belongs to."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs, size=3, percent=85)
+
+
+def target_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank in the sample drawn by it."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return resampling.resample(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Hashes of every document's token ids and of the text decoded from them."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = read_table(spark, sf_dir, "documents")
+    encoded = docs.select("doc_id", byte_pairs.token_ids(F.col("text"), file).alias("ids"))
+    decoded = encoded.withColumn("decoded", byte_pairs.text_of(F.col("ids"), file))
+    return decoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
