@@ -26,6 +26,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import CHUNKS
+
 #: How the vocabulary of the rank file splits a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -33,8 +35,8 @@ NONE = -1  # before the first token
 # what a worker remembers at most
 STATES = 100_000
 PAIRS = 600_000
-PIECES = 300_000
-LONGEST_KEPT = 64  # characters of a remembered piece
+WORDS = 300_000
+LONGEST_KEPT = 64  # characters of a remembered word
 IDS_AT_ONCE = 100_000
 
 
@@ -65,18 +67,25 @@ class Transducer:
         self.tokens = {i: token for token, i in ranks.items()}
         self.longer = {token[:n] for token in ranks for n in range(1, len(token))}  # what tokens begin with
         self.most_states = most_states
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.merges: dict[int, list[tuple[int, bytes, bytes]]] = {}
+        self.fits: dict[int, bool] = {}
         self._restart()
 
     def _restart(self) -> None:
         self.start = State((), NONE, ())
         self.states = {((), NONE, ()): self.start}
 
-    def merged(self, data: bytes) -> list[int]:
-        """The encoding of a few bytes, merge by merge."""
-        rank_of, none = self.ranks.get, len(self.ranks)
+    def history(self, token: int) -> list[tuple[int, bytes, bytes]]:
+        """The merges that make a token: rank, first and last part after each.
+
+        Ends with a rank above all others. A token that its own bytes are not
+        encoded to never stands in a text; its history ends in several parts."""
+        if token in self.merges:
+            return self.merges[token]
+        data, rank_of, none = self.tokens[token], self.ranks.get, len(self.ranks)
         parts = [data[k : k + 1] for k in range(len(data))]
         joined = [rank_of(data[k : k + 2], none) for k in range(len(data) - 1)]
+        found = []
         while joined and (rank := min(joined)) < none:
             at = joined.index(rank)
             parts[at] += parts.pop(at + 1)
@@ -85,29 +94,54 @@ class Transducer:
                 joined[at - 1] = rank_of(parts[at - 1] + parts[at], none)
             if at < len(joined):
                 joined[at] = rank_of(parts[at] + parts[at + 1], none)
-        return [self.ranks[p] for p in parts]
+            found.append((rank, parts[0], parts[-1]))
+        self.merges[token] = [*found, (none, parts[0], parts[-1])]
+        return self.merges[token]
 
     def may_follow(self, before: int, token: int) -> bool:
-        """Whether two tokens stay as they are side by side."""
-        known = self.fits.get((before, token))
+        """Whether two tokens stay as they are side by side.
+
+        Both are merged from their bytes in turn, lowest rank and then leftmost
+        first; they don't if a merge across their border comes first at any time."""
+        key = (before + 1) << 32 | token
+        known = self.fits.get(key)
         if known is None:
-            pair = [token] if before == NONE else [before, token]
-            known = self.fits[before, token] = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
+            right = self.history(token)
+            known = right[-1][1] == self.tokens[token]
+            if known and before != NONE:
+                known = self._stay(self.history(before), self.tokens[before][-1:], right, self.tokens[token][:1])
+            self.fits[key] = known
         return known
 
+    def _stay(self, left: list, end: bytes, right: list, begin: bytes) -> bool:
+        none, i, j = len(self.ranks), 0, 0
+        while True:
+            across = self.ranks.get(end + begin, none)
+            a, b = left[i][0], right[j][0]
+            if across < a and across <= b:
+                return False
+            if a == b == none:
+                return True
+            if a <= b:
+                end = left[i][2]
+                i += 1
+            else:
+                begin = right[j][1]
+                j += 1
+
     def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """The state after one more byte, and the ids that are settled with it."""
-        going = []
+        going, added = [], bytes((byte,))
         last, rest = NONE, ()
         for begun, before, waiting in (*state.open, (b"", state.last, state.rest)):
-            begun += bytes((byte,))
+            begun += added
             if begun in self.longer:
                 going.append((begun, before, waiting))
             # exactly one token can end here, so the search is over once it is found
             if last == NONE and (token := self.ranks.get(begun)) is not None and self.may_follow(before, token):
                 last, rest = token, (*waiting, token)
-        n = 0
-        while len(rest) > n and all(waiting[n : n + 1] == rest[n : n + 1] for _, _, waiting in going):
+        n, shortest = 0, min([len(waiting) for _, _, waiting in going], default=len(rest))
+        while n < shortest and all(waiting[n] == rest[n] for _, _, waiting in going):
             n += 1
         settled = rest[:n]
         if n:
@@ -135,23 +169,26 @@ class Transducer:
 
 
 class Encoder(dict):
-    """Ids of pieces of text, as little-endian unsigned 32-bit integers; short pieces are remembered."""
+    """Ids of words, as little-endian unsigned 32-bit integers; short ones are remembered."""
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT) -> None:
         super().__init__()
         self.transducer = Transducer(ranks)
         self.split = regex.compile(split)
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.transducer.encode(piece.encode())).tobytes()
-        if len(piece) <= LONGEST_KEPT:
-            self[piece] = ids
+    def __missing__(self, word: str) -> bytes:
+        found = array("I")
+        for piece in self.split.findall(word):
+            found.extend(self.transducer.encode(piece.encode()))
+        ids = found.tobytes()
+        if len(word) <= LONGEST_KEPT:
+            self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
-        if len(self) > PIECES:
+        if len(self) > WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, self.split.findall(text or "")))
+        return b"".join(map(self.__getitem__, CHUNKS.findall(text or "")))
 
 
 class Decoder:
@@ -176,7 +213,7 @@ def decoded(tokens: dict[int, bytes], ids: bytes) -> str:
 
 @cache
 def encoder(rank_file: str) -> Encoder:
-    """One encoder for all tasks of a worker process, so that its states and pieces stay known."""
+    """One encoder for all tasks of a worker process, so that its states and words stay known."""
     with open(rank_file, "rb") as lines:
         return Encoder(read_ranks(lines))
 

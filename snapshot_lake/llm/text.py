@@ -5,6 +5,7 @@ A word is a run of characters other than the six ASCII white-space characters.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -17,6 +18,11 @@ from ..session import work_dir
 
 SPACES = r"[\x20\x09-\x0D]+"
 
+#: Cuts a text where byte-level BPE vocabularies always split it: words with the one
+#: space or line break before them, and what is left of the white space between.
+#: Information separators are no white space to these vocabularies.
+CHUNKS = re.compile(r"[ \n]?[\S\x1C-\x1F]+|[^\S\x1C-\x1F]+(?![\S\x1C-\x1F])|[^\S\x1C-\x1F]")
+
 
 def words(text: Column) -> Column:
     """The words of a text in order; none for an empty or null text."""
