@@ -33,7 +33,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 NONE = -1  # before the first token
 # what a worker remembers at most
-STATES = 100_000
+STATES = 250_000
 PAIRS = 600_000
 WORDS = 300_000
 LONGEST_KEPT = 64  # characters of a remembered word
@@ -45,22 +45,13 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-class State:
-    """What the bytes read so far leave open.
-
-    ``open`` holds a (bytes of an unfinished token, token before it, ids not
-    emitted yet) for each token that may still go on. ``last`` and ``rest`` are
-    the last token and the ids to emit if the text ends here."""
-
-    __slots__ = ("last", "next", "open", "rest")
-
-    def __init__(self, unfinished: tuple, last: int, rest: tuple[int, ...]) -> None:
-        self.open, self.last, self.rest = unfinished, last, rest
-        self.next: dict[int, tuple[State, tuple[int, ...]]] = {}
-
-
 class Transducer:
-    """Token ids of a byte string, by states that are worked out when first reached."""
+    """Token ids of a byte string, by states that are worked out when first reached.
+
+    A state is what the bytes read so far leave open: a (bytes of an unfinished
+    token, token before it, ids not emitted yet) for each token that may still go
+    on, the last of them the token that has not begun yet. Its ids are to be
+    emitted if the text ends here."""
 
     def __init__(self, ranks: dict[bytes, int], most_states: int = STATES) -> None:
         self.ranks = ranks
@@ -72,8 +63,12 @@ class Transducer:
         self._restart()
 
     def _restart(self) -> None:
-        self.start = State((), NONE, ())
-        self.states = {((), NONE, ()): self.start}
+        begin = ((b"", NONE, ()),)
+        self.states = [begin]
+        self.numbers = {begin: 0}
+        # by the number of a state, then a byte
+        self.next: dict[int, int] = {}
+        self.settled: dict[int, tuple[int, ...]] = {}
 
     def history(self, token: int) -> list[tuple[int, bytes, bytes]]:
         """The merges that make a token: rank, first and last part after each.
@@ -129,42 +124,47 @@ class Transducer:
                 begin = right[j][1]
                 j += 1
 
-    def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """The state after one more byte, and the ids that are settled with it."""
-        going, added = [], bytes((byte,))
-        last, rest = NONE, ()
-        for begun, before, waiting in (*state.open, (b"", state.last, state.rest)):
+    def step(self, state: int, byte: int) -> int:
+        """The state after one more byte, with the ids that are settled by it."""
+        longer, rank_of, added = self.longer, self.ranks.get, bytes((byte,))
+        going, last, rest = [], NONE, ()
+        for begun, before, waiting in self.states[state]:
             begun += added
-            if begun in self.longer:
+            if begun in longer:
                 going.append((begun, before, waiting))
             # exactly one token can end here, so the search is over once it is found
-            if last == NONE and (token := self.ranks.get(begun)) is not None and self.may_follow(before, token):
+            if last == NONE and (token := rank_of(begun)) is not None and self.may_follow(before, token):
                 last, rest = token, (*waiting, token)
-        n, shortest = 0, min([len(waiting) for _, _, waiting in going], default=len(rest))
-        while n < shortest and all(waiting[n] == rest[n] for _, _, waiting in going):
-            n += 1
-        settled = rest[:n]
-        if n:
-            going, rest = [(begun, before, waiting[n:]) for begun, before, waiting in going], rest[n:]
-        key = tuple(going), last, rest
-        following = self.states.get(key)
-        if following is None:
-            following = self.states[key] = State(*key)
-        state.next[byte] = following, settled
-        return state.next[byte]
+        going.append((b"", last, rest))
+        key = state << 8 | byte
+        if agreed := going[0][2]:
+            for _, _, waiting in going:
+                while waiting[: len(agreed)] != agreed:
+                    agreed = agreed[:-1]
+            if agreed:
+                self.settled[key] = agreed
+                going = [(begun, before, waiting[len(agreed) :]) for begun, before, waiting in going]
+        reached = tuple(going)
+        number = self.next[key] = self.numbers.setdefault(reached, len(self.states))
+        if number == len(self.states):
+            self.states.append(reached)
+        return number
 
     def encode(self, data: bytes) -> list[int]:
         if len(self.states) > self.most_states:
             self._restart()
         if len(self.fits) > PAIRS:
             self.fits.clear()
-        state, ids = self.start, []
+        following, settled = self.next.get, self.settled
+        state, ids = 0, []
         for byte in data:
-            step = state.next.get(byte) or self._step(state, byte)
-            state = step[0]
-            if step[1]:
-                ids += step[1]
-        ids += state.rest
+            key = state << 8 | byte
+            state = following(key)
+            if state is None:
+                state = self.step(key >> 8, byte)
+            if key in settled:
+                ids += settled[key]
+        ids += self.states[state][-1][2]
         return ids
 
 

@@ -72,7 +72,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     that name."""
     docs = docs.drop("size", "source_size", "target", "copies")
     placed = (
-        docs.withColumn("size", word_count(F.col("text")))
+        docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
         .withColumn("_class", F.floor(CLASSES * F.log2(F.col("size") + 1.0)))
         .withColumn("_hash", F.xxhash64(F.lit(seed), "doc_id"))
         .withColumn("_strip", F.pmod("_hash", F.lit(STRIPS)))
@@ -95,4 +95,4 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     last = F.col("_before") + F.col("_rank")
     copies = F.floor(rate * last + F.col("_offset")) - F.floor(rate * (last - 1) + F.col("_offset"))
-    return joined.withColumn("copies", copies).select(*docs.columns, "size", "source_size", "target", "copies")
+    return joined.withColumn("copies", copies).select("_row.*", "size", "source_size", "target", "copies")

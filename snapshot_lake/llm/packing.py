@@ -22,7 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .text import CHUNKS
+
 END_OF_TEXT = 1
+LONGEST_KEPT = 64  # characters of a remembered word
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -79,15 +82,14 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
 class WordIds:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
-    The tokenizer never joins a word to the single space after it, so texts
-    are cut there and each word with its leading space is encoded once. Texts
-    with other runs of white space around a cut are encoded whole."""
+    Texts are cut where the vocabulary always splits them, and each word is
+    encoded once. Texts that name a special token are encoded whole."""
 
-    def __init__(self, tokenizer_file: str, most_words: int = 800_000) -> None:
+    def __init__(self, tokenizer_file: str, most_words: int = 300_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
 
@@ -98,22 +100,14 @@ class WordIds:
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > self.most_words:
             self.known.clear()
-        cut = [t.split(" ") for t in texts]
-        new = set()
-        for words in cut:
-            new.update(words[1:])
-        new = [w for w in new.difference(self.known) if w and not w[0].isspace() and not w[-1].isspace()]
-        self.known.update(zip(new, self._encode([" " + w for w in new])))
-        firsts = self._encode([words[0] for words in cut])
-        out = []
-        for text, words, first in zip(texts, cut, firsts):
-            try:
-                if words[0][-1:].isspace() or not words[0]:
-                    raise KeyError
-                out.append(first + b"".join(map(self.known.__getitem__, words[1:])))
-            except KeyError:
-                out.append(self._encode([text])[0])
-        return out
+        cut = [[t] if any(name in t for name in self.special) else CHUNKS.findall(t) for t in texts]
+        new = list(set().union(*cut).difference(self.known))
+        self.known.update(zip(new, self._encode(new)))
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del self.known[word]
+        return ids
 
 
 @cache

@@ -8,11 +8,13 @@ format and context, and of those above a threshold the likeliest that overlap
 nothing chosen yet are added to what the patterns found.
 
 The trees learn from the corpus itself, from at most ``sample`` documents chosen
-by a hash of their id: candidates that are exactly what a pattern found, or a
-phone without its country code, are examples of personal data. Candidates that
-break the rules of their kind, are part of a longer word or cut through a found
-span are examples of other text. The threshold is the least one that keeps the asked precision on
-examples left out of learning.
+by a hash of their id and at most ``EXAMPLES`` candidates of each. What a pattern
+found is an example of personal data, as it stands and rewritten in other formats.
+Candidates that break the rules of their kind, are part of a longer word or cut
+through a found span are examples of other text. The threshold is the least one
+that keeps the asked precision on examples of texts left out of learning, copies
+included. A corpus without examples of both kinds
+is judged by the patterns alone.
 
 Positions count code points, and ends are exclusive. A null or empty text has no
 spans. Every row is judged by its text alone.
@@ -26,6 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,7 @@ from .trees import Tree, boost, boosted_probability
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = range(4)
+EXAMPLES = 500
 SPANS = "array<struct<kind:int,start:int,end:int,base:boolean>>"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -128,23 +132,46 @@ def features(text: str, span: Span) -> list[float]:
     ]
 
 
-def overlaps(a: Span, b: Span) -> bool:
-    return a.start < b.end and b.start < a.end
+class Taken:
+    """The places of a text that chosen spans cover."""
+
+    def __init__(self, text: str, spans: list[Span]) -> None:
+        self.places = bytearray(len(text))
+        for s in spans:
+            self.add(s)
+
+    def add(self, s: Span) -> None:
+        self.places[s.start : s.end] = b"\1" * (s.end - s.start)
+
+    def overlaps(self, s: Span) -> bool:
+        return self.places.find(1, s.start, s.end) >= 0
+
+
+def rewritten(kind: int, found: str) -> list[str]:
+    """Personal data as it might stand in a format that the patterns don't know."""
+    if kind == EMAIL:
+        name, _, host = found.partition("@")
+        return [f"{name}{at}{host.replace('.', dot)}" for at, dot in ((" at ", " dot "), (" (at) ", " (dot) "), (" [AT] ", " [DOT] "))]
+    if kind == CARD:
+        digits = "".join(_DIGITS.findall(found))
+        return [sign.join(digits[k : k + 4] for k in range(0, len(digits), 4)) for sign in ("", ".", "  ")]
+    if kind == PHONE and (opened := found.find("(")) > 0:
+        return [found[opened:]]  # without its country code
+    return []
 
 
 def examples(text: str) -> Iterator[tuple[list[float], int]]:
     """Candidates of a text whose nature the patterns settle, with 1 for personal data."""
     plain = plain_spans(text)
-    known = set(plain)
+    known, taken = set(plain), Taken(text, plain)
     for s in plain:
         yield features(text, s), 1
-        if s.kind == PHONE and (opened := text.find("(", s.start, s.end)) > 0:
-            # the same phone as it would stand without its country code
-            before = text[max(s.start - 2, 0) : s.start]
-            yield features(before + text[opened : s.end + 1], Span(PHONE, len(before), len(before) + s.end - opened)), 1
+        before = text[max(s.start - 2, 0) : s.start]
+        for other in rewritten(s.kind, text[s.start : s.end]):
+            yield features(before + other + text[s.end : s.end + 1], Span(s.kind, len(before), len(before) + len(other))), 1
     for c in candidates(text):
         in_word = any(map(str.isalnum, text[max(c.start - 1, 0) : c.start] + text[c.end : c.end + 1]))
-        if c not in known and (in_word or not valid(c.kind, text[c.start : c.end]) or any(overlaps(c, s) for s in plain)):
+        if c not in known and (in_word or not valid(c.kind, text[c.start : c.end]) or taken.overlaps(c)):
             yield features(text, c), 0
 
 
@@ -153,12 +180,21 @@ class SpanModel(NamedTuple):
     threshold: float
 
 
-def fit_spans(x: np.ndarray, y: np.ndarray, precision: float = 0.99) -> SpanModel | None:
-    """The judge of candidates; none if the examples show one class only."""
-    if len(y) < 30 or y.min() == y.max():
+def fit_spans(x: np.ndarray, y: np.ndarray, texts: np.ndarray, precision: float = 0.99) -> SpanModel | None:
+    """The judge of candidates; none if the examples show one kind only.
+
+    A third of the ``texts`` (a number for each example, the same for equal texts)
+    sets the threshold. If that leaves a part without both kinds, all examples serve
+    for both. Examples that a text repeats count once."""
+    if not len(y) or y.min() == y.max():
         return None
-    out = np.arange(len(y)) % 3 == 0
-    trees = boost(x[~out], y[~out], trees=40, depth=4)
+    parts = np.unique(texts, return_inverse=True)[1]
+    first = np.unique(np.column_stack([parts, x, y]), axis=0, return_index=True)[1]
+    x, y, out = x[first], y[first], texts[first] % 3 == 0
+    learned = ~out
+    if len({*y[out]}) < 2 or len({*y[learned]}) < 2:
+        out = learned = np.ones(len(y), bool)
+    trees = boost(x[learned], y[learned], trees=40, depth=4)
     chance = boosted_probability(trees, x[out])
     order = np.argsort(-chance)
     right = np.cumsum(y[out][order]) / np.arange(1, len(order) + 1)
@@ -171,13 +207,14 @@ def find_spans(text: str | None, model: SpanModel | None) -> list[tuple[int, int
     if not text:
         return []
     plain = plain_spans(text)
-    chosen = list(plain)
-    if model and (open_ones := [c for c in candidates(text) if not any(overlaps(c, s) for s in plain)]):
+    chosen, taken = list(plain), Taken(text, plain)
+    if model and (open_ones := [c for c in candidates(text) if not taken.overlaps(c)]):
         chance = boosted_probability(model.trees, np.array([features(text, c) for c in open_ones]))
         for k in np.lexsort(([c.start - c.end for c in open_ones], -chance)):
             if chance[k] < model.threshold:
                 break
-            if not any(overlaps(open_ones[k], s) for s in chosen[len(plain) :]):
+            if not taken.overlaps(open_ones[k]):
+                taken.add(open_ones[k])
                 chosen.append(open_ones[k])
     known = set(plain)
     return [(*s, s in known) for s in sorted(chosen)]
@@ -197,18 +234,21 @@ def learn_spans(docs: DataFrame, key: str = "doc_id", sample: int = 5_000) -> Sp
     """Fit the judge on the documents with the ``sample`` least hashes of their id."""
     chosen = docs.where(F.col(key).isNotNull() & F.col("text").isNotNull()).select(F.xxhash64(key).alias("_hash"), key).orderBy("_hash", key).limit(sample)
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(x, y) for text in batch["text"] for x, y in examples(text)]
-            yield pd.DataFrame({"x": [x for x, _ in found], "y": [y for _, y in found]})
-
-    texts = docs.join(F.broadcast(chosen.select(key).distinct()), key).where(F.col("text").rlike("[0-9]")).select("text")
-    rows = texts.mapInPandas(measure, "x array<double>, y int").toPandas()
+            for number, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = list(examples(text))
+                found = found[:: -(-len(found) // EXAMPLES) or 1]
+                columns = [pa.array([number] * len(found), pa.int64()), pa.array([x for x, _ in found], pa.list_(pa.float64())), pa.array([y for _, y in found], pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["text", "x", "y"])
+
+    texts = docs.join(F.broadcast(chosen.select(key).distinct()), key).where(F.col("text").rlike("[0-9]|[Dd][Oo][Tt]|@")).select(F.xxhash64("text"), "text")
+    rows = texts.mapInArrow(measure, "text long, x array<double>, y int").toPandas()
     if rows.empty:
         return None
-    x, y = np.stack(rows["x"].to_numpy()), rows["y"].to_numpy()
-    order = np.lexsort((y, *x.T))  # so that the order of rows does not matter
-    return fit_spans(x[order], y[order])
+    x, y, text = np.stack(rows["x"].to_numpy()), rows["y"].to_numpy(), rows["text"].to_numpy()
+    order = np.lexsort((text, y, *x.T))  # so that the order of rows does not matter
+    return fit_spans(x[order], y[order], text[order])
 
 
 def spans_column(text: Column, model: SpanModel | None) -> Column:

@@ -15,11 +15,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import fresh
+from .text import fresh, text_blocks
 from .trees import Tree, boost
 
 STATISTICS = (
@@ -95,31 +94,16 @@ def _text_statistics(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
-_BATCH_BYTES = 4_000_000
+def statistics_of(text: Column) -> Column:
+    """The STATISTICS of a text, as an array of doubles."""
 
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = [_text_statistics(data, ends) for _, data, ends in text_blocks([pa.record_batch([batch], ["text"])])]
+            values = np.concatenate(rows) if rows else np.zeros((0, len(STATISTICS)))
+            yield pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * len(STATISTICS), values.ravel())
 
-def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """All columns but the text, and a column ``statistics`` (array of double)."""
-    kept = [c for c in docs.columns if c != text]
-    name = fresh(docs, "statistics")
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            sizes = pc.binary_length(whole.column("text_bytes")).to_numpy(zero_copy_only=False).astype(np.int64)
-            at = 0
-            while at < len(sizes):
-                total = np.cumsum(sizes[at:])
-                n = max(1, int(np.searchsorted(total, _BATCH_BYTES, side="right")))
-                part = whole.slice(at, n)
-                data = b"".join(part.column("text_bytes").to_pylist())
-                rows = _text_statistics(np.frombuffer(data, np.uint8), np.cumsum(sizes[at : at + n]))
-                values = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
-                yield pa.RecordBatch.from_arrays([*(part.column(f"c{i}") for i in range(len(kept))), values], [*(f"c{i}" for i in range(len(kept))), "s"])
-                at += n
-
-    source = docs.select(*(docs[c].alias(f"c{i}") for i, c in enumerate(kept)), F.coalesce(docs[text], F.lit("")).cast("binary").alias("text_bytes"))
-    schema = ", ".join([*(f"c{i} {source.schema[i].dataType.simpleString()}" for i in range(len(kept))), "s array<double>"])
-    return source.mapInArrow(measure, schema).toDF(*kept, name)
+    return F.arrow_udf(measure, "array<double>")(F.coalesce(text, F.lit("")))
 
 
 class Rule(NamedTuple):
@@ -206,20 +190,19 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label
     Rows without a label, and keys without a text, are left out."""
     marks = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("_label"))
     chosen = marks.orderBy(F.xxhash64(key), key).limit(sample)
-    rows = text_statistics(docs.select(key, "text").join(F.broadcast(chosen), key)).select("statistics", "_label").toPandas()
+    rows = docs.select(key, "text").join(F.broadcast(chosen), key).select(statistics_of(F.col("text")).alias("statistics"), "_label").toPandas()
     if rows.empty:
         return fit_rules(np.zeros((0, len(STATISTICS))), np.zeros(0))
     return fit_rules(np.stack(rows["statistics"].to_numpy()), rows["_label"].to_numpy(float))
 
 
 def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
-    """All columns but the text, and ``score``: how likely the text is good."""
-    measured = text_statistics(docs.withColumnRenamed("score", fresh(docs, "score_before")) if "score" in docs.columns else docs)
-    statistics = measured.columns[-1]
-    return measured.withColumn("score", score_column(model, F.col(statistics))).drop(statistics)
+    """Adds ``score``, how likely the text is good, in place of a column of that name."""
+    name = fresh(docs, "statistics")
+    return docs.withColumn(name, statistics_of(F.col("text"))).withColumn("score", score_column(model, F.col(name))).drop(name)
 
 
 def keep_good(docs: DataFrame, model: RuleModel, least: float) -> DataFrame:
-    """The rows whose text scores at least ``least``, with all their columns."""
-    whole = docs.withColumn("_whole", F.col("text")) if "_whole" not in docs.columns else docs
-    return score_quality(whole, model).where(F.col("score") >= least).withColumnRenamed("_whole", "text").select(*docs.columns)
+    """The rows whose text scores at least ``least``, with all their columns as they were."""
+    name = fresh(docs, "statistics")
+    return docs.withColumn(name, statistics_of(F.col("text"))).where(score_column(model, F.col(name)) >= least).select(*docs.columns)

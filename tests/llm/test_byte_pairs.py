@@ -50,10 +50,10 @@ def test_any_bytes_equal_the_library(library, most_states):
 
 def test_ids_come_before_the_text_ends(library):
     transducer = byte_pairs.Transducer(library._mergeable_ranks)
-    state, waiting = transducer.start, 0
+    state, waiting = 0, 0
     for byte in b" international" * 300:
-        state, _ = state.next.get(byte) or transducer._step(state, byte)
-        waiting = max(waiting, len(state.rest))
+        state = transducer.step(state, byte)
+        waiting = max(waiting, len(transducer.states[state][-1][2]))
     assert waiting <= 14
 
 

@@ -164,8 +164,8 @@ def test_personal_data_in_merged_numbers():
     merged = "see 4111111111111111 4012888888881881 there"
     assert personal_data.find_spans(merged, None) == [] == personal_data.find_spans(None, None)
     cards = [c for c in map(str, random.Random(5).sample(range(4 * 10**15, 5 * 10**15), 2000)) if personal_data.luhn(c)]
-    found = [x for k in range(150) for x in personal_data.examples(f"{words(k, 5)} {cards[k]} or {10**15 + 7 * k} and +1 (212) 555-{1000 + k} {words(k, 3)}")]
-    model = personal_data.fit_spans(np.array([x for x, _ in found]), np.array([y for _, y in found]))
+    found = [(k, *x) for k in range(150) for x in personal_data.examples(f"{words(k, 5)} {cards[k]} or {10**15 + 7 * k} and +1 (212) 555-{1000 + k} {words(k, 3)}")]
+    model = personal_data.fit_spans(*map(np.array, ([x for _, x, _ in found], [y for _, _, y in found], [k for k, _, _ in found])))
     assert [merged[a:b] for kind, a, b, _ in personal_data.find_spans(merged, model) if kind == personal_data.CARD] == merged.split()[1:3]
     assert personal_data.redacted("a b@c.d e", [(0, 2, 7, True)]) == "a <email> e"
 
@@ -238,9 +238,8 @@ def test_packed_pieces_hold_every_id_once(spark):
     from tokenizers import Tokenizer
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [*odd_texts(), "a  b \n c", "<|endoftext|> x"]
+    texts = [*odd_texts(), "a  b \n c", "\n\nx\t\ty \n", "z\x1c\x1cx! \x85", "<|endoftext|> x", "a  <|endoftext|>\n\n<|endoftext|>b"]
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(table(spark, texts), file, window=256).collect()
     ids, filled = defaultdict(dict), defaultdict(list)
     for p in pieces:
@@ -266,3 +265,62 @@ def test_pipeline_stages_on_odd_and_empty_tables(spark, sf0001):
 @pytest.mark.parametrize("operator", [near_duplicates.near_duplicates, line_dedup.remove_shared_passages, mixing.mix, lambda d: scoring.score_texts(d, F.lit(True))])
 def test_empty_tables(spark, operator):
     assert operator(table(spark, ["x"]).limit(0)).count() == 0
+
+
+CLASHING = ["size", "source_size", "target", "copies", "score", "statistics", "_row", "_class", "_hash", "_strip", "_rank", "_copy", "_whole", "document"]
+
+
+def test_extra_columns_pass_the_stages_as_they_are(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({name: F.concat(F.lit(name), "doc_id") for name in CLASHING})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, sf0001)
+        assert after.columns == docs.columns, name
+        rows = after.select("doc_id", *CLASHING).collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in CLASHING), name
+
+
+def test_texts_with_digits_but_no_personal_data(spark):
+    docs = table(spark, [*(f"room {k} is open" for k in range(30)), None, ""])
+    model = personal_data.learn_spans(docs)
+    assert model is None and {len(r[0]) for r in docs.select(personal_data.spans_column(F.col("text"), model)).collect()} == {0}
+    assert personal_data.learn_spans(docs.limit(0)) is None
+
+
+def test_few_examples_are_enough_for_the_judge(spark):
+    # made-up personal data
+    docs = table(spark, ["card 4111 1111 1111 1111 here", "id 1234 5678 9012 3456 there"])
+    assert personal_data.learn_spans(docs) is not None
+
+
+def test_a_text_full_of_phones_takes_seconds():
+    import time
+
+    # made-up personal data
+    text = " ".join(f"+1 (212) 555-{k:04}" for k in range(20_000))
+    began = time.process_time()
+    assert len(personal_data.plain_spans(text)) == 1 or personal_data.find_spans(text, None)
+    list(personal_data.examples(text[:200_000]))
+    assert time.process_time() - began < 60
+
+
+def test_plain_spans_equal_the_patterns(spark, sf0001):
+    kinds = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(?:\.[0-9]+){3}",
+        "card": r"[0-9](?:[\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def right(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        if kind == "ip":
+            return all(int(x) <= 255 for x in found.split("."))
+        if kind == "card":
+            total = sum(int(d) if k % 2 == 0 else sum(divmod(2 * int(d), 10)) for k, d in enumerate(reversed(digits)))
+            return 13 <= len(digits) <= 19 and total % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    texts = [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
+    for text in filter(None, texts):
+        want = [(k, *m.span()) for k, (kind, pattern) in enumerate(kinds.items()) for m in re.finditer(pattern, text) if right(kind, m[0])]
+        assert [tuple(s) for s in personal_data.plain_spans(text)] == want
