@@ -35,8 +35,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return mixing.mix(docs).select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    mixed = mixing.mix(docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text", "source"))
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("document.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
