@@ -26,6 +26,12 @@ def label_to_date(label: Column | str) -> Column:
     return F.try_to_date(c, DAY_PATTERN)
 
 
+def is_day(label: Column | str) -> Column:
+    """True for a real ``yyyyMMdd`` date, false for anything else."""
+    c = F.col(label) if isinstance(label, str) else label
+    return F.coalesce(c.rlike(r"^[0-9]{8}$") & label_to_date(c).isNotNull(), F.lit(False))
+
+
 def check_day(day: str) -> str:
     """Return ``day`` if it is a real ``yyyyMMdd`` date, else raise ValueError.
 

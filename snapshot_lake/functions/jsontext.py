@@ -43,6 +43,14 @@ def parse_records(body: Column | str) -> Column:
     return _whole(body, RECORDS_TYPE)
 
 
+def array_elements(body: Column | str) -> Column:
+    """Body text -> array of the JSON texts of its elements, of any kind; null when it is no JSON array."""
+    records = parse_records(body)
+    parsed = F.variant_get(F.try_parse_json(_c(body)), "$", "array<variant>")
+    texts = F.transform(parsed, lambda x: F.coalesce(F.to_json(x), F.lit("null")))
+    return F.when(is_object_array(records), records).when(records.isNotNull(), texts)
+
+
 def is_object_array(records: Column | str) -> Column:
     """True when a parsed array holds only JSON objects (an empty array counts)."""
     arr = _c(records)

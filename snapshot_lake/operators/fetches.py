@@ -35,6 +35,20 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
+def parsed_fetches(fetches: DataFrame) -> DataFrame:
+    """page_id, ``elements`` (JSON texts of a successful fetch's array, whatever it
+    holds) and ``reason`` (why there are none)."""
+    found = fetches.select("page_id", "status_code", "body", F.when(F.col("status_code") == 200, J.array_elements("body")).alias("elements"))
+    reason = (
+        F.when(F.col("elements").isNotNull(), None)
+        .when(F.col("status_code").isNull() | (F.col("status_code") != 200), F.lit(J.REASON_HTTP_STATUS))
+        .when(F.col("body").isNull(), F.lit(J.REASON_NULL_BODY))
+        .when(~J.is_json("body"), F.lit(J.REASON_INVALID_JSON))
+        .otherwise(F.lit(J.REASON_NOT_ARRAY))
+    )
+    return found.select("page_id", "elements", reason.alias("reason"))
+
+
 def fetch_records(classified: DataFrame) -> DataFrame:
     """One row per usable fetch and array element: page_id, position, record."""
     return classified.where("usable").select(

@@ -13,6 +13,7 @@ from ..operators import quality as qual
 from ..operators.clusters import duplicate_clusters
 from ..operators.conform import drop_null_keys, stamp_process_date
 from ..operators.geo import nearest_neighbors
+from ..operators.locations import fill_missing
 from ..session import read_table
 from ..sources import lake
 from ..spec import COUNT_COLUMN, DAY_COLUMN, DECLARED_COLUMNS, ID_COLUMN, LOCATION_KEYS
@@ -53,6 +54,11 @@ def gold_by_type(spark: SparkSession, tables: str) -> DataFrame:
     return agg.gold_by_type(listings(spark, tables))
 
 
+def fill_missing_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing rows whose missing country, state and city come from the venue's other days."""
+    return fill_missing(listings(spark, tables).select(*LISTING_COLUMNS))
+
+
 def distinct_ids_by_location(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct ids per day and location, so repeats and reruns do not inflate."""
     return agg.distinct_ids_by(listings(spark, tables), LOCATION_KEYS).select(
@@ -367,3 +373,19 @@ def sorted_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 SORTED_COUNTS_SQL = GOLD_BY_LOCATION_SQL + " ORDER BY process_date, country, state, city"
+
+def _filled(column: str) -> str:
+    others = f"FROM known k WHERE k.id = l.id AND k.field = '{column}' AND k.process_date"
+    return f"""CASE WHEN {column} <> '' THEN {column} ELSE coalesce(
+      (SELECT arg_max(k.value, k.process_date) {others} <= l.process_date),
+      (SELECT arg_min(k.value, k.process_date) {others} > l.process_date), {column}) END AS {column}"""
+
+
+_KNOWN_LOCATIONS = " UNION ALL ".join(
+    f"SELECT id, process_date, '{c}' AS field, min({c}) AS value FROM listing_rows WHERE id IS NOT NULL AND {c} <> '' GROUP BY 1, 2"
+    for c in LOCATION_KEYS)
+
+FILL_MISSING_LOCATIONS_SQL = f"""
+WITH known AS ({_KNOWN_LOCATIONS})
+SELECT {", ".join(_filled(c) if c in LOCATION_KEYS else c for c in LISTING_COLUMNS)} FROM listing_rows l
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import day_label as label
 from ..session import read_table, work_dir
 from ..sources import lake
-from ..spec import COUNT_COLUMN, DAY_COLUMN, LOCATION_KEYS, TYPE_KEYS
+from ..spec import DAY_COLUMN
 from . import pipeline
 from .listings import LISTING_COLUMNS, latest_day, listings
 
@@ -63,11 +63,7 @@ def gold_publish(spark: SparkSession, tables: str, root: str | None = None, day:
     day = day or latest_day(rows)
     lake.write_silver(rows.where(F.col(DAY_COLUMN) == day), f"{root}/silver")
     pipeline.publish_gold(spark, f"{root}/silver", f"{root}/gold", day)
-    by_location = lake.read_gold(spark, f"{root}/gold/byLocation", LOCATION_KEYS, day)
-    by_type = lake.read_gold(spark, f"{root}/gold/byType", TYPE_KEYS, day)
-    both = by_location.withColumn("gold_table", F.lit("byLocation")).unionByName(
-        by_type.withColumn("gold_table", F.lit("byType")), allowMissingColumns=True)
-    return both.select("gold_table", *LOCATION_KEYS, *TYPE_KEYS, COUNT_COLUMN, DAY_COLUMN)
+    return pipeline.read_gold_tables(spark, f"{root}/gold", day)
 
 
 def rerun_append(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:

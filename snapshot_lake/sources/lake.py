@@ -58,6 +58,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds any data file, at any depth."""
+    fs, jpath = _fs_and_path(spark, path)
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName()[0] not in "_.":
+            return True
+    return False
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.getFileStatus(jpath).isDirectory())
@@ -82,26 +92,31 @@ def write_days(
     one_file_per_leaf: bool = True,
     max_rows_per_file: int | None = None,
     days: Sequence[str] = (),
+    named_only: bool = False,
     order: Sequence[str] = (),
 ) -> list[str]:
     """Write ``df`` partitioned by ``partition_cols`` (the first is the day).
 
     ``replace_day`` replaces every day present in ``df`` and empties those of
-    ``days`` that it has no rows for; ``append`` adds files beside what is
+    ``days`` that it has no rows for. With ``named_only`` the caller vouches that
+    ``df`` has rows of ``days`` alone; then nothing is staged unless one of them is
+    stored already; ``append`` adds files beside what is
     there (a same-day rerun then duplicates rows).
     With ``one_file_per_leaf`` rows are hash-partitioned by the partition
     columns first, so each leaf directory is written by exactly one task.
     ``max_rows_per_file`` bounds that instead: a leaf with ``n`` rows is
     split over ``ceil(n / max_rows_per_file)`` tasks and files, so one hot
     leaf (a city holding a tenth of a day) no longer lands on one task.
-    The rows of a file are in order of the columns ``order``. Returns the days
-    written.
+    The rows of a file are in order of the columns ``order``. A table without
+    rows is an empty folder. Returns the days written.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     day_col, rest = partition_cols[0], list(partition_cols[1:])
     spark = df.sparkSession
     stored = set(partition_values(spark, root, day_col)) if mode == "replace_day" else set()
+    if stored and named_only:
+        stored &= set(days)  # days that aren't named are known to be new or absent
     staged = None
     if stored:
         # every day below reads its own part of this copy
@@ -121,7 +136,7 @@ def write_days(
         # Empty text and null share one directory, so they hash as one key.
         if not (one_file_per_leaf and cols):
             return frame
-        keys = [F.nullif(F.col(c), F.lit("")) for c in cols]
+        keys = [F.coalesce(F.col(c), F.lit("")) for c in cols]
         n = write_parallelism(frame.sparkSession)
         if not max_rows_per_file:
             return frame.repartition(n, *keys)
@@ -145,6 +160,8 @@ def write_days(
     def part(chosen: Sequence[str]) -> DataFrame:
         return df.where(F.col("_day").isin(list(chosen))).drop("_day")
 
+    fs, folder = _fs_and_path(spark, root)
+    fs.mkdirs(folder)
     if staged is None:
         if present:
             _writer(sorted_files(df, partition_cols), fmt, compression, partition_cols).mode("append").save(root)
@@ -173,20 +190,26 @@ def _read(
     root: str,
     data_schema: T.StructType,
     partition_cols: Sequence[str],
-    day: str | None,
+    day: str | Sequence[str] | None,
 ) -> DataFrame:
+    """One day (an error if it isn't stored), those of several days that are, or the whole table."""
     schema = T.StructType(
         list(data_schema.fields) + [T.StructField(c, T.StringType()) for c in partition_cols]
     )
     reader = spark.read.format(fmt).schema(schema).option("basePath", root)
-    path = root
+    if not path_exists(spark, root):
+        raise FileNotFoundError(f"no table at {root}")
+    paths = [root]
     if day is not None:
-        path = f"{root.rstrip('/')}/{partition_cols[0]}={check_day(day)}"
-        if not path_exists(spark, path):
+        wanted = sorted({check_day(d) for d in ([day] if isinstance(day, str) else day)})
+        paths = [p for d in wanted if path_exists(spark, p := f"{root.rstrip('/')}/{partition_cols[0]}={d}")]
+        if isinstance(day, str) and not paths:
             raise FileNotFoundError(f"no data for day {day} under {root}")
-    elif not path_exists(spark, root):
-        raise FileNotFoundError(f"no table at {root}")
-    return reader.load(path)
+    if paths := [p for p in paths if has_rows(spark, p)]:
+        return reader.load(paths)
+    # without files the partition columns would be looked for in the data
+    nothing = spark.read.format(fmt).schema(data_schema).load(root).where(F.lit(False))
+    return nothing.withColumns({c: F.lit(None).cast("string") for c in partition_cols})
 
 
 # ---------------------------------------------------------------- bronze
@@ -203,20 +226,21 @@ def write_bronze(
 ) -> list[str]:
     """Write envelope text, one per line, under one directory per day.
 
-    ``envelopes`` holds the partition columns and a text column ``envelope``.
+    ``envelopes`` holds the partition columns and a text column ``envelope``. If
+    ``days`` are named, it has rows of these alone.
     """
     frame = envelopes.select(*partition_cols, BRONZE_VALUE)
     return write_days(frame, root, partition_cols, fmt="text", compression=None, mode=mode,
-                      one_file_per_leaf=False, days=days)
+                      one_file_per_leaf=False, days=days, named_only=bool(days))
 
 
 def read_bronze(
     spark: SparkSession,
     root: str,
-    day: str | None = None,
+    day: str | Sequence[str] | None = None,
     partition_cols: Sequence[str] = (DAY_COLUMN,),
 ) -> DataFrame:
-    """Envelope lines of one day (or all days) with their partition columns.
+    """Envelope lines of one day, several or all days with their partition columns.
 
     A missing day raises FileNotFoundError rather than returning no rows.
     """
@@ -225,6 +249,37 @@ def read_bronze(
     return df.withColumnRenamed("value", BRONZE_VALUE).where(F.length(BRONZE_VALUE) > 0)
 
 
+DATED_FILE = r"([0-9]{8})\.json$"
+
+
+def read_dated_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot files of one flat folder, whose names end in their day: file_name,
+    body (the whole file as it is) and process_date ('' if the name has none).
+
+    A folder that is absent or holds no file is an error."""
+    if not path_exists(spark, folder):
+        raise FileNotFoundError(f"no folder {folder}")
+    fs, path = _fs_and_path(spark, folder)
+    if not any(f.isFile() for f in fs.listStatus(path)):
+        raise FileNotFoundError(f"no file in {folder}")
+    files = spark.read.option("wholetext", True).text(folder)
+    name = F.col("_metadata.file_name")
+    return files.select(name.alias("file_name"), F.col("value").alias("body"), F.regexp_extract(name, DATED_FILE, 1).alias(DAY_COLUMN))
+
+
+def log_changes(spark: SparkSession, root: str, days: Sequence[str]) -> None:
+    """Note that days of a table were written or emptied, for jobs that follow it.
+
+    An emptied day leaves no new file to notice, so the days are listed in a
+    folder of their own."""
+    if days:
+        spark.createDataFrame([(d,) for d in sorted(days)], f"{DAY_COLUMN} string").coalesce(1).write.mode("append").json(changes_of(root))
+
+
+def changes_of(root: str) -> str:
+    return f"{root.rstrip('/')}_changes"
+
+
 # ---------------------------------------------------------------- silver
 
 def silver_schema(columns: Sequence[str] = DECLARED_COLUMNS) -> T.StructType:
@@ -241,20 +296,25 @@ def write_silver(
     partition_cols: Sequence[str] = SILVER_PARTITIONS,
     one_file_per_leaf: bool = True,
     max_rows_per_file: int | None = SILVER_ROWS_PER_FILE,
+    days: Sequence[str] = (),
 ) -> list[str]:
     """Write conformed rows as gzip Parquet, one directory level per key.
 
+    The rows' days are replaced. If ``days`` are named, the rows are of these alone,
+    and those without rows are emptied.
+
     A leaf is written by one task as one file up to ``max_rows_per_file``
     rows; a larger leaf is spread over proportionally more tasks and files.
     """
     return write_days(df, root, partition_cols, fmt="parquet", compression="gzip", mode=mode,
-                      one_file_per_leaf=one_file_per_leaf, max_rows_per_file=max_rows_per_file)
+                      one_file_per_leaf=one_file_per_leaf, max_rows_per_file=max_rows_per_file, days=days,
+                      named_only=bool(days))
 
 
 def read_silver(
     spark: SparkSession,
     root: str,
-    day: str | None = None,
+    day: str | Sequence[str] | None = None,
     columns: Sequence[str] = DECLARED_COLUMNS,
     partition_cols: Sequence[str] = SILVER_PARTITIONS,
     keep_day: bool = True,
@@ -270,14 +330,21 @@ def read_silver(
 
 # ---------------------------------------------------------------- gold
 
-def write_gold(df: DataFrame, root: str, mode: str = "replace_day") -> list[str]:
-    """Write a gold table as gzip Parquet partitioned by day, rows in key order."""
+def write_gold(df: DataFrame, root: str, mode: str = "replace_day", days: Sequence[str] = ()) -> list[str]:
+    """Write a gold table as gzip Parquet partitioned by day, rows in key order.
+
+    If ``days`` are named, the rows are of these alone, and a day without rows is
+    stored as an empty one."""
     keys = [c for c in df.columns if c not in (DAY_COLUMN, COUNT_COLUMN)]
-    return write_days(df, root, (DAY_COLUMN,), fmt="parquet", compression="gzip", mode=mode,
-                      one_file_per_leaf=True, order=keys)
+    written = write_days(df, root, (DAY_COLUMN,), fmt="parquet", compression="gzip", mode=mode,
+                         one_file_per_leaf=True, order=keys, days=days, named_only=bool(days))
+    for day in set(days) - set(written):
+        fs, path = _fs_and_path(df.sparkSession, f"{root.rstrip('/')}/{DAY_COLUMN}={day}")
+        fs.mkdirs(path)
+    return written
 
 
-def read_gold(spark: SparkSession, root: str, columns: Sequence[str], day: str | None = None,
+def read_gold(spark: SparkSession, root: str, columns: Sequence[str], day: str | Sequence[str] | None = None,
               count_col: str = "listing_count") -> DataFrame:
     data = T.StructType(
         [T.StructField(c, T.StringType()) for c in columns] + [T.StructField(count_col, T.LongType())]

@@ -1,72 +1,82 @@
 """Continuous bronze landing from a stream of fetched pages.
 
-Each micro-batch (1) sets aside its unusable fetches, (2) merges its usable
-fetches into the table of counted fetches (latest per day and endpoint,
-ties to the larger page_id) and (3) rewrites the bronze snapshot of every day
-the batch touched from that table. A fetch arriving in a later batch than an
-earlier one of the same endpoint and day therefore still replaces it, and the
-end state equals the batch landing over all fetches.
+Spark's state store remembers, for each day and endpoint, when the fetch that
+counts arrived and its page_id, not its records. A usable fetch that beats them
+replaces the endpoint's part of the day's snapshot, however late it comes; all
+other stored parts stay as they are. So the work of a batch follows its own
+fetches, and the end state equals the batch landing over all of them. An empty
+page replaces a part by an envelope without entries.
+
+Unusable fetches are set aside batch by batch. Days that changed are logged for
+jobs that follow bronze.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import jsontext as J
 from ..operators import fetches as FE
 from ..plans import pipeline as P
 from ..plans.fetches import landed_records
-from ..sources.files import read_parquet_stream
-from ..session import work_dir
+from ..session import ship_package, work_dir
 from ..sources import lake
+from ..sources.files import read_parquet_stream
 from ..spec import DAY_COLUMN
-from . import versioned as V
 
-CHOSEN_COLUMNS = (DAY_COLUMN, "endpoint", "fetched_at", "page_id", "records")
+LANDED = f"{DAY_COLUMN} string, endpoint string, fetched_at string, page_id bigint, status_code int, reason string, envelope string"
 
 
-def merge_chosen(prev: DataFrame | None, batch_best: DataFrame) -> DataFrame:
-    rows = batch_best if prev is None else prev.select(*CHOSEN_COLUMNS).unionByName(batch_best)
-    best = rows.groupBy(DAY_COLUMN, "endpoint").agg(
-        F.max(F.struct("fetched_at", "page_id", "records")).alias("b")
-    )
-    return best.select(DAY_COLUMN, "endpoint", "b.fetched_at", "b.page_id", "b.records")
+def counted_and_unusable(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The batch's unusable fetches of one day and endpoint, and the latest usable one if it now counts."""
+    best, row = state.getOption, None
+    for fetches in batches:
+        yield fetches[fetches["reason"].notna()]
+        usable = fetches[fetches["reason"].isna()].sort_values(["fetched_at", "page_id"])
+        if len(usable):
+            place = (usable["fetched_at"].iloc[-1], int(usable["page_id"].iloc[-1]))
+            if best is None or place > tuple(best):
+                best, row = place, usable.tail(1)
+    if row is not None:
+        state.update(best)
+        yield row
 
 
 def landing_batch(root: str):
-    chosen_root, bronze_root, quarantine_root = f"{root}/chosen", f"{root}/bronze", f"{root}/quarantine"
+    bronze_root, quarantine_root = f"{root}/bronze", f"{root}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        c = FE.classify_fetches(batch).persist()
+        rows = batch.persist()
         try:
-            bad = FE.quarantine(c).withColumn("batch_id", F.lit(batch_id))
+            bad = rows.where(F.col("reason").isNotNull()).select(DAY_COLUMN, "page_id", "endpoint", "status_code", "reason")
             bad.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-            best = FE.latest_usable_fetch(c).select(*CHOSEN_COLUMNS)
-            prev = V.read_version(spark, chosen_root, before=batch_id)
-            merged = merge_chosen(prev, best)
-            V.write_version(merged, chosen_root, batch_id)
-            days = [r[0] for r in best.select(DAY_COLUMN).distinct().collect()]
-            if not days:
-                return
-            now = V.read_version(spark, chosen_root)
-            env = now.where(F.col(DAY_COLUMN).isin(days) & (F.size("records") > 0)).select(
-                DAY_COLUMN, "endpoint", J.encode_envelope("records").alias("envelope")
-            )
-            lake.write_bronze(env, bronze_root, P.BRONZE_PARTITIONS)
+            counted = rows.where(F.col("reason").isNull()).select(*P.BRONZE_PARTITIONS, lake.BRONZE_VALUE)
+            parts = counted.write.partitionBy(*P.BRONZE_PARTITIONS).mode("overwrite")
+            parts.option("partitionOverwriteMode", "dynamic").text(bronze_root)
+            lake.log_changes(batch.sparkSession, bronze_root, [r[0] for r in counted.select(DAY_COLUMN).distinct().collect()])
         finally:
-            c.unpersist()
+            rows.unpersist()
 
     return handle
 
 
 def start(spark: SparkSession, fetch_path: str, root: str, max_files_per_trigger: int | None = None,
           available_now: bool = True):
-    source = read_parquet_stream(spark, fetch_path, max_files_per_trigger)
-    w = source.writeStream.foreachBatch(landing_batch(root)).option(
-        "checkpointLocation", f"{root}/checkpoint"
+    ship_package(spark)
+    fetches = FE.classify_fetches(read_parquet_stream(spark, fetch_path, max_files_per_trigger))
+    # text in this form sorts by time, whatever the session's time zone
+    rows = fetches.select(
+        DAY_COLUMN, "endpoint", F.col("fetched_at").cast("string").alias("fetched_at"), "page_id", "status_code", "reason",
+        F.when(F.col("reason").isNull(), J.encode_envelope("records")).alias(lake.BRONZE_VALUE),
     )
+    landed = rows.groupBy(DAY_COLUMN, "endpoint").applyInPandasWithState(
+        counted_and_unusable, LANDED, "fetched_at string, page_id bigint", "update", GroupStateTimeout.NoTimeout)
+    w = landed.writeStream.outputMode("update").foreachBatch(landing_batch(root)).option("checkpointLocation", f"{root}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("listing_rows", "fetch_pages", "snapshot_files", "job_runs", "watch_jobs", "events", "customer")
+TABLES = ("listing_rows", "fetch_pages", "snapshot_files", "job_runs", "watch_jobs", "landing_log", "map_pins", "events", "customer")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
