@@ -91,6 +91,11 @@ class _Lines(HTMLParser):
                         return True
         return False
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Passes over ``<![...]>``, whatever it names; one that never ends is text."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or self._open[-1][0] == "head" and tag not in IN_HEAD:
             self._close("head")

@@ -26,6 +26,7 @@ from .text import CHUNKS
 
 END_OF_TEXT = 1
 LONGEST_KEPT = 64  # characters of a remembered word
+WORDS_AT_ONCE = 2_000
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -83,13 +84,14 @@ class WordIds:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
     Texts are cut where the vocabulary always splits them, and each word is
-    encoded once. Texts that name a special token are encoded whole."""
+    encoded once. Texts that name a special token are encoded whole. New words are
+    encoded together, kept apart by such a token, which is cheaper than one by one."""
 
     def __init__(self, tokenizer_file: str, most_words: int = 300_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
 
@@ -97,13 +99,28 @@ class WordIds:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words that name no special token."""
+        if not self.special:
+            return self._encode(words)
+        found = []
+        border, mark = next(iter(self.special.items()))
+        for ids in self._encode([border.join(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]):
+            begin = 0
+            for end in (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == mark)).tolist():
+                found.append(ids[begin:end])
+                begin = end + 4
+            found.append(ids[begin:])
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > self.most_words:
             self.known.clear()
-        cut = [[t] if any(name in t for name in self.special) else CHUNKS.findall(t) for t in texts]
+        whole = {k for k, t in enumerate(texts) if any(name in t for name in self.special)}
+        cut = [[] if k in whole else CHUNKS.findall(t) for k, t in enumerate(texts)]
         new = list(set().union(*cut).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        ids = [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        self.known.update(zip(new, self._encode_words(new)))
+        ids = [self._encode([texts[k]])[0] if k in whole else b"".join(map(self.known.__getitem__, words)) for k, words in enumerate(cut)]
         for word in new:
             if len(word) > LONGEST_KEPT:
                 del self.known[word]

@@ -324,3 +324,10 @@ def test_plain_spans_equal_the_patterns(spark, sf0001):
     for text in filter(None, texts):
         want = [(k, *m.span()) for k, (kind, pattern) in enumerate(kinds.items()) for m in re.finditer(pattern, text) if right(kind, m[0])]
         assert [tuple(s) for s in personal_data.plain_spans(text)] == want
+
+
+@pytest.mark.parametrize("odd", ["<![foo[x]]>", "<![if !IE]>", "<![CDATA[x]]>", "<!foo>", "<![", "<!-- x", "<?x", "</>", "<a b='>"])
+def test_main_text_of_malformed_pages(odd):
+    text = words(1, 60)
+    assert extraction.main_text(f"<body><article><p>{text}</p></article>{odd}").startswith(text)
+    assert isinstance(extraction.main_text(f"<body>{odd}<p>{text}</p>"), str)
