@@ -9,7 +9,7 @@ that arrived last counts; earlier ones were superseded by a retry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import jsontext as J
@@ -111,6 +111,33 @@ def retry_resolution(classified: DataFrame) -> DataFrame:
     )
 
 
+#: Positions of the source's list that are put in order together.
+STRETCH = 1_000_000
+
+
+def crawl_gaps(classified: DataFrame) -> DataFrame:
+    """Per day, the unbroken runs of list positions that no counted fetch returned,
+    up to the highest one returned.
+
+    A fetch of page p with n records a page begins at position (p - 1) n + 1. The
+    list is put in order by stretches, and of each only the highest covered position
+    is carried on to the later ones, so a long day is spread over many tasks."""
+    def asked(name: str) -> Column:
+        return F.regexp_extract("endpoint", rf"[?&]{name}=([0-9]+)", 1).try_cast("bigint")
+
+    first = (asked("page") - 1) * asked("per_page") + 1
+    counted = latest_usable_fetch(classified).where(F.size("records") > 0)
+    covered = counted.select(DAY_COLUMN, first.alias("first"), (first + F.size("records") - 1).alias("last")).where("first > 0")
+    dealt = covered.withColumn("stretch", F.floor(F.col("first") / STRETCH))
+    until = Window.partitionBy(DAY_COLUMN).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = dealt.groupBy(DAY_COLUMN, "stretch").agg(F.max("last").alias("reached")).withColumn("reached", F.max("reached").over(until))
+    before = Window.partitionBy(DAY_COLUMN, "stretch").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.greatest(F.max("last").over(before), "reached"), F.lit(0))
+    joined = dealt.join(carried, [DAY_COLUMN, "stretch"]).withColumn("reached", reached)
+    return joined.where(F.col("first") > F.col("reached") + 1).select(
+        DAY_COLUMN, (F.col("reached") + 1).alias("first_position"), (F.col("first") - 1).alias("last_position"))
+
+
 def day_record_counts(classified: DataFrame) -> DataFrame:
     """Per day with any fetch: fetches, usable fetches, records over usable
     fetches (repeats counted), and whether the day may be landed."""

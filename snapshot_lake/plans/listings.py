@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import aggregate as agg
 from ..operators import history as hist
 from ..operators import quality as qual
+from ..operators import trends
 from ..operators.clusters import duplicate_clusters
 from ..operators.conform import drop_null_keys, stamp_process_date
 from ..operators.geo import nearest_neighbors
@@ -59,6 +60,16 @@ def fill_missing_locations(spark: SparkSession, tables: str) -> DataFrame:
     return fill_missing(listings(spark, tables).select(*LISTING_COLUMNS))
 
 
+def count_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Days on which a state's count jumps or collapses against the loads before."""
+    return trends.count_anomalies(listings(spark, tables))
+
+
+def monthly_market_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Venues that opened, closed and were listed, per month, country and state."""
+    return trends.monthly_trend(listings(spark, tables))
+
+
 def distinct_ids_by_location(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct ids per day and location, so repeats and reruns do not inflate."""
     return agg.distinct_ids_by(listings(spark, tables), LOCATION_KEYS).select(
@@ -389,3 +400,26 @@ FILL_MISSING_LOCATIONS_SQL = f"""
 WITH known AS ({_KNOWN_LOCATIONS})
 SELECT {", ".join(_filled(c) if c in LOCATION_KEYS else c for c in LISTING_COLUMNS)} FROM listing_rows l
 """
+
+COUNT_ANOMALIES_SQL = """
+WITH days AS (SELECT process_date, row_number() OVER (ORDER BY process_date) AS k FROM (SELECT DISTINCT process_date FROM listing_rows)),
+c AS (SELECT process_date, country, state, count(id) AS n FROM listing_rows WHERE country <> '' AND state <> '' GROUP BY ALL),
+g AS (SELECT days.*, country, state, coalesce(n, 0) AS n FROM days CROSS JOIN (SELECT DISTINCT country, state FROM c) LEFT JOIN c USING (process_date, country, state)),
+w AS (SELECT *, median(n) OVER h::BIGINT AS baseline, max(n) OVER h AS most FROM g
+      WINDOW h AS (PARTITION BY country, state ORDER BY k ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT process_date, country, state, n AS listing_count, baseline,
+       CASE WHEN n > 1.5 * baseline THEN 'high' WHEN n < 0.5 * baseline THEN 'low' END AS anomaly
+FROM w WHERE k > 7 AND (n > 0 OR most > 0)
+"""
+
+MONTHLY_MARKET_TREND_SQL = """
+WITH days AS (SELECT process_date AS d, lead(process_date) OVER (ORDER BY process_date) AS next FROM (SELECT DISTINCT process_date FROM listing_rows)),
+r AS (SELECT * FROM listing_rows WHERE id IS NOT NULL),
+life AS (SELECT id, min(process_date) AS first, max(process_date) AS last FROM r GROUP BY 1),
+l AS (SELECT DISTINCT id, process_date AS d, country, state FROM r WHERE country <> '' AND state <> ''),
+e AS (SELECT left(d, 6) AS month, country, state, id, 'o' AS kind FROM l JOIN life USING (id) WHERE d = first AND d > (SELECT min(d) FROM days)
+      UNION ALL SELECT left(next, 6), country, state, id, 'c' FROM l JOIN life USING (id) JOIN days USING (d) WHERE d = last AND next IS NOT NULL
+      UNION ALL SELECT left(d, 6), country, state, id, 'l' FROM l WHERE d IN (SELECT max(d) FROM days GROUP BY left(d, 6)))
+SELECT month, country, state, count(DISTINCT id) FILTER (WHERE kind = 'o') AS opened,
+       count(DISTINCT id) FILTER (WHERE kind = 'c') AS closed, count(DISTINCT id) FILTER (WHERE kind = 'l') AS listed FROM e GROUP BY ALL
+"""

@@ -72,6 +72,11 @@ def backfill_requests(spark: SparkSession, tables: str) -> DataFrame:
     return R.backfill_requests(job_runs(spark, tables))
 
 
+def publication_delay(spark: SparkSession, tables: str) -> DataFrame:
+    """How long each ingested load took until it showed in gold."""
+    return R.publication_delay(job_runs(spark, tables))
+
+
 # Reference SQL (DuckDB dialect) over the same tables, used by the tests.
 
 LATEST_RUN_SQL = """
@@ -160,3 +165,13 @@ SELECT run_id, job, run_type,
             THEN json_extract_string(conf, '$.note') END AS note
 FROM job_runs WHERE run_type IN ('manual', 'backfill')
 """
+
+PUBLICATION_DELAY_SQL = """
+WITH d AS (SELECT * FROM job_runs WHERE state = 'success' AND started_at IS NOT NULL AND ended_at IS NOT NULL),
+c AS (SELECT i.run_id, i.ended_at AS ingested_at, min((n.started_at, n.run_id, n.ended_at)) AS n
+      FROM d i LEFT JOIN d n ON n.job = 'conform_listings' AND n.started_at >= i.ended_at WHERE i.job = 'ingest_listings' GROUP BY 1, 2),
+p AS (SELECT c.run_id, ingested_at, c.n[2] AS conform_run_id, min((n.started_at, n.run_id, n.ended_at)) AS n
+      FROM c LEFT JOIN d n ON n.job = 'publish_daily_counts' AND n.started_at >= c.n[3] GROUP BY 1, 2, 3)
+SELECT run_id, ingested_at, CASE WHEN conform_run_id IS NOT NULL THEN conform_run_id END AS conform_run_id, n[2] AS publish_run_id,
+       n[3] AS published_at, date_diff('microsecond', ingested_at, n[3]) / 1e6 AS delay_seconds FROM p
+"""

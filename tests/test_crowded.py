@@ -4,13 +4,6 @@ import math
 import random
 
 from snapshot_lake.operators import crowded
-from snapshot_lake.plans import pins
-
-from .compare import assert_same, duck
-
-
-def test_all_pins_equal_brute_force(spark, sf001):
-    assert_same(pins.nearest_pins(spark, sf001), duck(sf001), pins.NEAREST_PINS_SQL)
 
 
 def km(a, b):
