@@ -18,7 +18,7 @@ from __future__ import annotations
 import base64
 import codecs
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -33,11 +33,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 NONE = -1  # before the first token
 # what a worker remembers at most
-STATES = 250_000
-PAIRS = 600_000
-WORDS = 300_000
+STATES = 125_000
+PAIRS = 250_000
+WORDS = 200_000
 LONGEST_KEPT = 64  # characters of a remembered word
 IDS_AT_ONCE = 100_000
+ROWS_AT_ONCE = 250
 
 
 def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -218,6 +219,19 @@ def encoder(rank_file: str) -> Encoder:
         return Encoder(read_ranks(lines))
 
 
+@cache
+def tokens(rank_file: str) -> dict[int, bytes]:
+    """The bytes of each id."""
+    with open(rank_file, "rb") as lines:
+        return {i: token for token, i in read_ranks(lines).items()}
+
+
+def converted(batch: pa.Array, one: Callable, kind: pa.DataType) -> pa.Array:
+    """Each value of a batch converted, a few at a time, so that few are held as Python objects."""
+    parts = [pa.array([one(value.as_py()) for value in batch[a : a + ROWS_AT_ONCE]], kind) for a in range(0, len(batch), ROWS_AT_ONCE)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 def token_ids(text: Column, rank_file: str) -> Column:
     """The ids of a text, as little-endian unsigned 32-bit integers in one binary value.
 
@@ -226,7 +240,7 @@ def token_ids(text: Column, rank_file: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_text = encoder(rank_file).encode
         for batch in batches:
-            yield pa.array((encode_text(t.as_py()) for t in batch), pa.binary())
+            yield converted(batch, encode_text, pa.binary())
 
     return F.arrow_udf(encode, "binary")(text)
 
@@ -235,8 +249,8 @@ def text_of(ids: Column, rank_file: str) -> Column:
     """The text that ids from :func:`token_ids` stand for; null ids give an empty text."""
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = encoder(rank_file).transducer.tokens
+        known = tokens(rank_file)
         for batch in batches:
-            yield pa.array((decoded(tokens, i.as_py() or b"") for i in batch), pa.string())
+            yield converted(batch, lambda i: decoded(known, i or b""), pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
