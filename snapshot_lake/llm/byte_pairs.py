@@ -33,8 +33,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 NONE = -1  # before the first token
 # what a worker remembers at most
-STATES = 125_000
-PAIRS = 250_000
+STATES = 150_000
+PAIRS = 500_000
 WORDS = 200_000
 LONGEST_KEPT = 64  # characters of a remembered word
 IDS_AT_ONCE = 100_000
@@ -59,7 +59,7 @@ class Transducer:
         self.tokens = {i: token for token, i in ranks.items()}
         self.longer = {token[:n] for token in ranks for n in range(1, len(token))}  # what tokens begin with
         self.most_states = most_states
-        self.merges: dict[int, list[tuple[int, bytes, bytes]]] = {}
+        self.merges: dict[int, tuple[tuple[int, bytes, bytes], ...]] = {}
         self.fits: dict[int, bool] = {}
         self._restart()
 
@@ -71,7 +71,7 @@ class Transducer:
         self.next: dict[int, int] = {}
         self.settled: dict[int, tuple[int, ...]] = {}
 
-    def history(self, token: int) -> list[tuple[int, bytes, bytes]]:
+    def history(self, token: int) -> tuple[tuple[int, bytes, bytes], ...]:
         """The merges that make a token: rank, first and last part after each.
 
         Ends with a rank above all others. A token that its own bytes are not
@@ -91,7 +91,7 @@ class Transducer:
             if at < len(joined):
                 joined[at] = rank_of(parts[at] + parts[at + 1], none)
             found.append((rank, parts[0], parts[-1]))
-        self.merges[token] = [*found, (none, parts[0], parts[-1])]
+        self.merges[token] = (*found, (none, parts[0], parts[-1]))
         return self.merges[token]
 
     def may_follow(self, before: int, token: int) -> bool:
@@ -109,7 +109,7 @@ class Transducer:
             self.fits[key] = known
         return known
 
-    def _stay(self, left: list, end: bytes, right: list, begin: bytes) -> bool:
+    def _stay(self, left: tuple, end: bytes, right: tuple, begin: bytes) -> bool:
         none, i, j = len(self.ranks), 0, 0
         while True:
             across = self.ranks.get(end + begin, none)
