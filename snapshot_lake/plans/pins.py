@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.crowded import nearest_in_crowds
+from ..operators.districts import districts
 from ..operators.quality import parsed_coordinates
 from ..session import checkpoint_root, read_table
 
@@ -22,6 +23,12 @@ def nearest_pins(spark: SparkSession, tables: str) -> DataFrame:
     return nearest_in_crowds(located_pins(spark, tables)).withColumnRenamed("id", "pin_id")
 
 
+def venue_districts(spark: SparkSession, tables: str, step_km: float = 0.1) -> DataFrame:
+    """The district of each located pin: all pins that can be reached from it in steps of at most ``step_km``."""
+    checkpoint_root(spark)
+    return districts(located_pins(spark, tables), step_km).withColumnRenamed("id", "pin_id")
+
+
 # Reference SQL (DuckDB dialect) over the same tables, used by the tests.
 
 NEAREST_PINS_SQL = """

@@ -249,6 +249,23 @@ def read_bronze(
     return df.withColumnRenamed("value", BRONZE_VALUE).where(F.length(BRONZE_VALUE) > 0)
 
 
+LANDING_SCHEMA = T.StructType().add("doc_id", "long").add("file_name", "string").add("landed_at", "timestamp").add("body", "string")
+
+
+def write_landings(files: DataFrame, root: str, days: Sequence[str] = ()) -> list[str]:
+    """Keep every landing of bronze files, replaced ones too, in one folder per day.
+
+    ``files`` has the landing columns and ``process_date``. If ``days`` are named, it
+    has rows of these alone, and those without rows are emptied."""
+    rows = files.select(*(F.col(f.name).cast(f.dataType) for f in LANDING_SCHEMA), DAY_COLUMN)
+    return write_days(rows, root, (DAY_COLUMN,), one_file_per_leaf=False, days=days, named_only=bool(days))
+
+
+def read_landings(spark: SparkSession, root: str, day: str | Sequence[str] | None = None) -> DataFrame:
+    """The landings of one day, several or all days."""
+    return _read(spark, "parquet", root, LANDING_SCHEMA, (DAY_COLUMN,), day)
+
+
 DATED_FILE = r"([0-9]{8})\.json$"
 
 
