@@ -11,9 +11,11 @@ Work is spread so that no group has to fit one task:
 1. Documents with equal sets are folded into one first, so copies cost nothing.
 2. A document that shares a band joins the first document of that band. The
    connected groups hold every pair that shares any band.
-3. A group is cut into blocks of bounded size, and each pair of blocks is
-   compared in a task of its own. Documents that are linked through others
-   already need no comparison, and a task returns at most one link a document.
+3. A group is cut into blocks of bounded size. The documents of a block are
+   compared with each other and with a few guides that all blocks of the group
+   get, so that thousands of near copies are linked without comparing their blocks.
+4. Only bands that still hold several components can hide more links. Their
+   documents are compared across blocks, but not within the most frequent component.
 
 Every link between documents of a group is found or implied by others, so the
 components are exact but for pairs that share no band. The bands are sized for the
@@ -43,6 +45,8 @@ MISSED = 1 / 20_000
 #: Shingles of a block, each document counted with DOCUMENT_SHINGLES more.
 BLOCK_SHINGLES = 1_000_000
 DOCUMENT_SHINGLES = 2_000
+#: Documents of a large group that are compared with all others.
+GUIDES = 8
 
 _FACTORS = mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -147,9 +151,8 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
-def _groups(sets: DataFrame) -> DataFrame:
-    """(id, label) of the documents that share a band with another, directly or through others."""
-    bands = sets.select("id", F.explode("bands").alias("band"))
+def _groups(bands: DataFrame) -> DataFrame:
+    """(id, label) of the documents that share one of the given bands (id, band) with another, directly or through others."""
     firsts = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     joins = bands.join(firsts, "band").where("id > first").select("id", "first").distinct()
     return _connected(joins, "id", "first")
@@ -161,17 +164,37 @@ def _connected(links: DataFrame, a: str, b: str) -> DataFrame:
     return connected_ids(both.distinct())
 
 
-def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int, key: str) -> DataFrame:
-    """(a, b): links of equal meaning to all confirmed ones."""
-    members = _groups(sets).join(sets.select("id", "n_shingles"), "id")
-    blocks = members.groupBy("label").agg(F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES) / BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    tiles = (
-        members.join(blocks, "label")
-        .select("id", "label", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-        .select("id", "label", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+def _blocks(members: DataFrame, *group: str) -> DataFrame:
+    """Members (id, n_shingles, ...) with the number of blocks of bounded size that their group is cut into, and their ``own``."""
+    sizes = members.groupBy(*group).agg(F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES) / BLOCK_SHINGLES).alias("blocks"))
+    return members.join(sizes, list(group)).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+
+
+def block_tiles(members: DataFrame) -> DataFrame:
+    """(id, label, own, i, j): every document in the tile of its block; a few of each group, its guides, are in all its tiles."""
+    cut = _blocks(members, "label")
+    place = F.xxhash64(F.lit("guide"), "id")
+    guides = cut.where("blocks > 1").groupBy("label", F.pmod(place, F.lit(GUIDES))).agg(F.min_by(F.struct("id", "own", "blocks"), place).alias("guide"))
+    guides = guides.select("label", "guide.*").select("id", "label", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("i"))
+    tiles = cut.select("id", "label", F.col("own").alias("i")).union(guides.where("i != own").select("id", "label", "i"))
+    return tiles.select("id", "label", F.col("i").alias("own"), "i", F.col("i").alias("j"))
+
+
+def open_tiles(members: DataFrame) -> DataFrame:
+    """(id, label, own, i, j) of members (id, label, n_shingles, component): tiles for all pairs of different components.
+
+    Blocks of the most frequent component of a group only meet the blocks of the others."""
+    common = members.groupBy("label", "component").count().groupBy("label").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    cut = _blocks(members.join(common, "label").withColumn("rest", F.col("component") != F.col("main")), "label", "rest")
+    numbers = cut.groupBy("label").agg(F.max(F.when(F.col("rest"), F.col("blocks"))).alias("others"), F.max(F.when(~F.col("rest"), F.col("blocks"))).alias("mains"))
+    own = F.when(F.col("rest"), F.col("own")).otherwise(F.col("others") + F.col("own"))
+    last = F.when(F.col("rest"), F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1
+    met = cut.join(numbers, "label").select("id", "label", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+    return met.select("id", "label", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
+def _compared(texts: DataFrame, tiles: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b): links of equal meaning to all between documents of a tile, confirmed on their full sets."""
 
     def compare(rows: pa.Table) -> pa.Table:
         sets: list[np.ndarray] = []
@@ -185,8 +208,26 @@ def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int, key: str)
         found = np.array(spanning_links(linked), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
-    tiles = texts.join(tiles, "id").groupBy("label", "i", "j")
-    return tiles.applyInArrow(compare, "a bigint, b bigint").where("a != b")
+    return texts.join(tiles, "id").groupBy("label", "i", "j").applyInArrow(compare, "a bigint, b bigint").where("a != b")
+
+
+def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int, key: str) -> DataFrame:
+    """(a, b): links of equal meaning to all confirmed ones."""
+    spark = docs.sparkSession
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    bands = sets.select("id", F.explode("bands").alias("band"))
+    members = _groups(bands).join(sets.select("id", "n_shingles"), "id")
+    links = stored(spark, _compared(texts, block_tiles(members), size, percent), "near-links")
+    large = _blocks(members, "label").where("blocks > 1").select("id", "n_shingles")
+    if large.isEmpty():
+        return links
+    known = large.join(_connected(links, "a", "b"), "id", "left").select("id", "n_shingles", F.coalesce("label", "id").alias("component")).checkpoint()
+    of_large = bands.join(known.select("id", "component"), "id")
+    mixed_bands = of_large.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+    left = of_large.join(mixed_bands, "band").select("id", "band").checkpoint()
+    if left.isEmpty():
+        return links
+    return links.union(_compared(texts, open_tiles(_groups(left).join(known, "id")), size, percent))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:

@@ -58,9 +58,22 @@ def test_near_duplicates_equal_brute_force(spark):
 
 
 def test_blocks_of_a_large_group_find_the_same_links(spark, monkeypatch):
-    texts = [words(9, 200) + f" {k} {k + 1}" for k in range(60)]
+    # near copies, a chain whose ends are not alike, and a second group just too far from the first
+    base, other = words(9, 200).split(), words(9, 170) + " " + words(10, 30)
+    chain = [" ".join(base[:180] + [f"w{j}" for j in range(4 * k, 4 * k + 20)]) for k in range(12)]
+    texts = [" ".join(base) + f" {k} {k + 1}" for k in range(60)] + chain + [other + f" {k}" for k in range(40)]
+    whole = near_duplicates.near_duplicates(table(spark, texts)).select("doc_id", "component_id").collect()
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 20_000)
-    assert {r.component_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()} == {0}
+    assert sorted(near_duplicates.near_duplicates(table(spark, texts)).select("doc_id", "component_id").collect()) == sorted(whole)
+    assert len({r.component_id for r in whole}) > 1
+
+
+def test_compared_texts_follow_the_size_of_a_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 230_000)  # a hundred documents
+    for n in (5_000, 50_000):
+        members = spark.range(n).selectExpr("id", "0L as label", "300L as n_shingles", "if(id < 50, id, 50) as component")
+        assert n <= near_duplicates.block_tiles(members).count() <= 1.1 * n
+        assert near_duplicates.open_tiles(members).count() <= 1.6 * n  # the fifty others meet every block
 
 
 @pytest.mark.parametrize("percent", [70, 80, 85, 90])
