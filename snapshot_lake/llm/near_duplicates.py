@@ -180,6 +180,17 @@ def block_tiles(members: DataFrame) -> DataFrame:
     return tiles.select("id", "label", F.col("i").alias("own"), "i", F.col("i").alias("j"))
 
 
+def open_members(known: DataFrame) -> DataFrame:
+    """(id, n_shingles, component, label) of the documents (id, n_shingles, bands, component) that share a band with
+    another component. The label names the components that are connected by such bands."""
+    known = known.checkpoint()
+    held = known.select("component", F.explode("bands").alias("band")).distinct()
+    mixed_bands = held.groupBy("band").count().where("count > 1").select("band")
+    groups = _groups(held.withColumnRenamed("component", "id")).withColumnRenamed("id", "component")
+    sharing = known.select("id", F.explode("bands").alias("band")).join(mixed_bands, "band", "left_semi").select("id").distinct()
+    return known.drop("bands").join(sharing, "id", "left_semi").join(groups, "component")
+
+
 def open_tiles(members: DataFrame) -> DataFrame:
     """(id, label, own, i, j) of members (id, label, n_shingles, component): tiles for all pairs of different components.
 
@@ -218,16 +229,11 @@ def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int, key: str)
     bands = sets.select("id", F.explode("bands").alias("band"))
     members = _groups(bands).join(sets.select("id", "n_shingles"), "id")
     links = stored(spark, _compared(texts, block_tiles(members), size, percent), "near-links")
-    large = _blocks(members, "label").where("blocks > 1").select("id", "n_shingles")
+    large = _blocks(members, "label").where("blocks > 1").select("id")
     if large.isEmpty():
         return links
-    known = large.join(_connected(links, "a", "b"), "id", "left").select("id", "n_shingles", F.coalesce("label", "id").alias("component")).checkpoint()
-    of_large = bands.join(known.select("id", "component"), "id")
-    mixed_bands = of_large.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    left = of_large.join(mixed_bands, "band").select("id", "band").checkpoint()
-    if left.isEmpty():
-        return links
-    return links.union(_compared(texts, open_tiles(_groups(left).join(known, "id")), size, percent))
+    known = sets.join(large, "id").join(_connected(links, "a", "b"), "id", "left").select("id", "n_shingles", "bands", F.coalesce("label", "id").alias("component"))
+    return links.union(_compared(texts, open_tiles(open_members(known)), size, percent))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:
