@@ -46,19 +46,17 @@ def connected_ids(edges: DataFrame, max_iterations: int | None = None) -> DataFr
     iteration = 0
     while max_iterations is None or iteration < max_iterations:
         iteration += 1
-        node_label = edges.join(labels, ID_COLUMN).groupBy("node").agg(F.min("label").alias("nl"))
-        step = edges.join(node_label, "node").groupBy(ID_COLUMN).agg(F.min("nl").alias("label"))
+        labelled = edges.join(labels, ID_COLUMN)
+        node_label = labelled.groupBy("node").agg(F.min("label").alias("nl"))
+        step = labelled.join(node_label, "node").groupBy(ID_COLUMN).agg(F.min("nl").alias("label"), F.min("label").alias("old"))
         hop = step.select(F.col(ID_COLUMN).alias("label"), F.col("label").alias("hop"))
         new = (
             step.join(hop, "label", "left")
-            .select(ID_COLUMN, F.least("label", F.coalesce("hop", "label")).alias("label"))
+            .select(ID_COLUMN, F.least("label", F.coalesce("hop", "label")).alias("label"), "old")
             .checkpoint()
         )
-        changed = new.join(labels.withColumnRenamed("label", "old"), ID_COLUMN).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        labels = new.drop("old")
+        if new.where("label != old").isEmpty():
             return labels
     raise RuntimeError(f"components did not converge in {max_iterations} iterations")
 
