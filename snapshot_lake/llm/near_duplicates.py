@@ -181,14 +181,11 @@ def block_tiles(members: DataFrame) -> DataFrame:
 
 
 def open_members(known: DataFrame) -> DataFrame:
-    """(id, n_shingles, component, label) of the documents (id, n_shingles, bands, component) that share a band with
-    another component. The label names the components that are connected by such bands."""
-    known = known.checkpoint()
-    held = known.select("component", F.explode("bands").alias("band")).distinct()
-    mixed_bands = held.groupBy("band").count().where("count > 1").select("band")
-    groups = _groups(held.withColumnRenamed("component", "id")).withColumnRenamed("id", "component")
-    sharing = known.select("id", F.explode("bands").alias("band")).join(mixed_bands, "band", "left_semi").select("id").distinct()
-    return known.drop("bands").join(sharing, "id", "left_semi").join(groups, "component")
+    """(id, label, n_shingles, component) of the documents that share a band with another component."""
+    bands = known.select("id", "component", F.explode("bands").alias("band"))
+    mixed_bands = bands.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+    sharing = bands.join(mixed_bands, "band", "left_semi").select("id").distinct()
+    return known.select("id", "label", "n_shingles", "component").join(sharing, "id", "left_semi").checkpoint()
 
 
 def open_tiles(members: DataFrame) -> DataFrame:
@@ -222,18 +219,26 @@ def _compared(texts: DataFrame, tiles: DataFrame, size: int, percent: int) -> Da
     return texts.join(tiles, "id").groupBy("label", "i", "j").applyInArrow(compare, "a bigint, b bigint").where("a != b")
 
 
-def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int, key: str) -> DataFrame:
-    """(a, b): links of equal meaning to all confirmed ones."""
+def _components(docs: DataFrame, sets: DataFrame, size: int, percent: int, key: str) -> DataFrame:
+    """(id, label) of all documents with confirmed links; the label is the smallest id that they reach."""
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    bands = sets.select("id", F.explode("bands").alias("band"))
-    members = _groups(bands).join(sets.select("id", "n_shingles"), "id")
-    links = stored(spark, _compared(texts, block_tiles(members), size, percent), "near-links")
-    large = _blocks(members, "label").where("blocks > 1").select("id")
+    members = _groups(sets.select("id", F.explode("bands").alias("band"))).join(sets.select("id", "n_shingles"), "id")
+    labels = _connected(stored(spark, _compared(texts, block_tiles(members), size, percent), "near-links"), "a", "b")
+    large = _blocks(members, "label").where("blocks > 1").select("id", "label").checkpoint()
     if large.isEmpty():
-        return links
-    known = sets.join(large, "id").join(_connected(links, "a", "b"), "id", "left").select("id", "n_shingles", "bands", F.coalesce("label", "id").alias("component"))
-    return links.union(_compared(texts, open_tiles(open_members(known)), size, percent))
+        return labels
+    components = labels.withColumnRenamed("label", "component")
+    known = sets.join(large, "id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    links = stored(spark, _compared(texts, open_tiles(open_members(known)), size, percent), "near-links")
+    if links.isEmpty():
+        return labels
+    for end in "ab":
+        links = links.join(components.toDF(end, f"{end}_component"), end, "left").withColumn(end, F.coalesce(f"{end}_component", end))
+    joined = _connected(links, "a", "b").toDF("label", "joined")
+    # documents that had no link before are components of their own
+    both = labels.union(joined.select("label", "label")).distinct()
+    return both.join(joined, "label", "left").select("id", F.coalesce("joined", "label").alias("label"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:
@@ -249,8 +254,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     same_set = ["set_a", "set_b", "n_shingles"]
     some = prints.where("n_shingles > 0 and id is not null")
     sets = stored(spark, some.groupBy(*same_set).agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "shingle-sets")
-    links = stored(spark, _links(docs, sets, size, percent, key), "near-links")
-    labels = _connected(links, "a", "b")
+    labels = _components(docs, sets, size, percent, key)
     component = F.coalesce("label", "first")
     named = sets.select(*same_set, F.col("id").alias("first")).join(labels.withColumnRenamed("id", "first"), "first", "left").select(*same_set, component.alias("component"))
     return (
