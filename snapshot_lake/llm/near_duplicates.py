@@ -216,6 +216,8 @@ def _compared(texts: DataFrame, tiles: DataFrame, size: int, percent: int) -> Da
         found = np.array(spanning_links(linked), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
+    # stored, so that Spark knows its size and need not shuffle all texts for a few groups
+    tiles = stored(texts.sparkSession, tiles, "tiles")
     return texts.join(tiles, "id").groupBy("label", "i", "j").applyInArrow(compare, "a bigint, b bigint").where("a != b")
 
 
