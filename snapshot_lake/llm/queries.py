@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
@@ -102,7 +102,11 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     spans = personal_data.spans_column(F.col("text"), personal_data.learn_spans(docs))
     plain = F.filter("found", lambda s: s["base"])
-    counts = [F.size(F.filter("found", lambda s, k=k: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+
+    def count(kind: int) -> Column:  # Spark would fill a second parameter of the lambda with the place in the array
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
     found = docs.select("doc_id", spans.alias("found"))
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(plain), 256).alias("base_sha256"), personal_data.listed(F.col("found")).alias("spans"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snapshot_lake.llm import (
-    context_tree, extraction, fingerprints, line_dedup, mixing, near_duplicates, neighbours, packing, personal_data, quality, scoring, succession,
+    context_tree, extraction, fingerprints, line_dedup, mixing, near_duplicates, neighbours, packing, personal_data, quality, queries, scoring, succession,
 )
 from snapshot_lake.llm.text import hashed_words
 
@@ -339,6 +339,14 @@ def test_plain_spans_equal_the_patterns(spark, sf0001):
         assert [tuple(s) for s in personal_data.plain_spans(text)] == want
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # made-up personal data
+    texts = ["a@b.org c@d.org 10.0.0.7 and e@f.org", "call +1 (212) 555-0147, card 4111 1111 1111 1111", "10.0.0.7, 10.0.0.8", None]
+    table(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    rows = queries.personal_data_spans(spark, scratch).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [(3, 1, 0, 0), (0, 0, 1, 1), (0, 2, 0, 0), (0, 0, 0, 0)]
+
+
 @pytest.mark.parametrize("odd", ["<![foo[x]]>", "<![if !IE]>", "<![CDATA[x]]>", "<!foo>", "<![", "<!-- x", "<?x", "</>", "<a b='>"])
 def test_main_text_of_malformed_pages(odd):
     text = words(1, 60)
