@@ -109,3 +109,15 @@ def test_hot_leaf_of_identical_copies_is_split(spark, scratch):
     hot = glob.glob(f"{root}/process_date=20240101/country=C/state=S/city=Hot/*.parquet")
     assert 2 <= len(hot) <= 5
     assert lake.read_silver(spark, root).count() == 50
+
+
+def test_leaves_of_one_folder_share_a_task(spark, scratch):
+    cities = [f"City {k}" for k in range(30)]
+    root = f"{scratch}/silver"
+    lake.write_silver(_rows(spark, [("20240101", "C", "S", c) for c in cities]), root)
+    files = glob.glob(f"{root}/**/*.parquet", recursive=True)
+    assert len(files) == 30 and len({os.path.basename(f).split("-")[1] for f in files}) == 1
+    spread = f"{scratch}/spread"
+    lake.write_silver(_rows(spark, [("20240101", "C", "S", c) for c in cities]), spread, max_rows_per_file=1)
+    files = glob.glob(f"{spread}/**/*.parquet", recursive=True)
+    assert len(files) == 30 and len({os.path.basename(f).split("-")[1] for f in files}) > 1
