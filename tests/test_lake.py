@@ -121,3 +121,9 @@ def test_leaves_of_one_folder_share_a_task(spark, scratch):
     lake.write_silver(_rows(spark, [("20240101", "C", "S", c) for c in cities]), spread, max_rows_per_file=1)
     files = glob.glob(f"{spread}/**/*.parquet", recursive=True)
     assert len(files) == 30 and len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
+def test_small_files_have_no_checksum_files_beside_them(spark, scratch):
+    lake.write_silver(_rows(spark, [("20240101", "C", "S", c) for c in "AB"]), f"{scratch}/silver")
+    files = glob.glob(f"{scratch}/silver/process_date=*/**/*", recursive=True, include_hidden=True)
+    assert len([f for f in files if os.path.isfile(f)]) == 2
