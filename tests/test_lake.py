@@ -127,3 +127,24 @@ def test_small_files_have_no_checksum_files_beside_them(spark, scratch):
     lake.write_silver(_rows(spark, [("20240101", "C", "S", c) for c in "AB"]), f"{scratch}/silver")
     files = glob.glob(f"{scratch}/silver/process_date=*/**/*", recursive=True, include_hidden=True)
     assert len([f for f in files if os.path.isfile(f)]) == 2
+
+
+@pytest.mark.parametrize("table, jobs_a_day", [("gold", 0), ("silver", 1)])
+def test_stored_days_are_replaced_together(spark, scratch, table, jobs_a_day):
+    def replace(n):
+        rows = _rows(spark, [(f"2024010{d}", "C", "S", c) for d in range(1, n + 1) for c in "AB"])
+        frame = rows if table == "silver" else rows.groupBy("process_date", "city").agg(F.count("id").alias("listing_count"))
+        write = lake.write_silver if table == "silver" else lake.write_gold
+        write(frame, f"{scratch}/{table}{n}")
+        group = f"{table}{n}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            write(frame.where("city = 'A'"), f"{scratch}/{table}{n}")
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        read = lake.read_silver(spark, f"{scratch}/{table}{n}") if table == "silver" else lake.read_gold(spark, f"{scratch}/{table}{n}", ["city"])
+        assert sorted((r["process_date"], r["city"]) for r in read.collect()) == [(f"2024010{d}", "A") for d in range(1, n + 1)]
+        assert not glob.glob(f"{scratch}/*_new-*")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert replace(6) - replace(2) <= 4 * jobs_a_day
