@@ -17,7 +17,7 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .geo import haversine_km
+from .geo import EARTH_RADIUS_KM, haversine_km
 
 #: Each level cuts the sides of a cell in four; cells of the last one are 5 cm wide.
 LEVELS = 14
@@ -46,20 +46,24 @@ def places_of(points: DataFrame) -> DataFrame:
 
 
 def _leaves(places: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All cells with their number of places, and the places with the largest cell that isn't cut."""
+    """All cells with their number of places, and the places with the largest cell that
+    isn't cut and ``bound``: another place surely lies within this distance, the diagonal
+    of the smallest cell that holds one."""
     levels = places.select("id1", "lat", "lon", *(f"c{a}" for a in AXES), F.explode(F.sequence(F.lit(1), F.lit(LEVELS))).alias("level"))
     levels = levels.select("id1", "lat", "lon", "level", *(_cell(a, F.col("level")).alias(a) for a in AXES))
     cells = levels.groupBy("level", *AXES).agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    whole = cells.where((F.col("n") <= FEW) | (F.col("level") == LEVELS))
-    held = levels.join(whole, ["level", *AXES]).groupBy("id1", "lat", "lon").agg(F.min(F.struct("level", *AXES)).alias("cell"))
-    return cells, held.select("id1", "lat", "lon", "cell.*")
+    whole = (F.col("n") <= FEW) | (F.col("level") == LEVELS)
+    held = levels.join(cells, ["level", *AXES]).groupBy("id1", "lat", "lon").agg(
+        F.min(F.when(whole, F.struct("level", *AXES))).alias("cell"), F.max(F.when(F.col("n") > 1, F.col("level"))).alias("shared"))
+    diagonal = F.sqrt(F.lit(3.0)) * 2 / F.pow(F.lit(4.0), F.col("shared"))
+    return cells, held.select("id1", "lat", "lon", "cell.*", F.coalesce(diagonal, F.lit(4.0)).alias("bound")).checkpoint()
 
 
 def _compared(places: DataFrame, tolerance: float) -> DataFrame:
     """Every place without a second id beside each place that might be its nearest."""
     cells, held = _leaves(places)
     own = [f"c{a}" for a in AXES]
-    waiting = places.where("id2 IS NULL").select("id1", "lat", "lon", *AXES, *own, F.lit(4.0).alias("bound"), *(F.lit(0).cast("long").alias(f"p{a}") for a in AXES))
+    waiting = places.where("id2 IS NULL").join(held.select("id1", "bound"), "id1").select("id1", "lat", "lon", *AXES, *own, "bound", *(F.lit(0).cast("long").alias(f"p{a}") for a in AXES))
     found = []
     for level in range(1, LEVELS + 1):
         side = _side(level)
@@ -70,10 +74,12 @@ def _compared(places: DataFrame, tolerance: float) -> DataFrame:
         at_home = reduce(and_, (_cell(a, F.lit(level)) == F.col(f"i{a}") for a in AXES))
         sure = F.when((F.col("n") > 1) | ~at_home, F.sqrt(far))  # such a cell holds another place
         tried = waiting.join(inner, [f"p{a}" for a in AXES]).withColumns({"near": F.sqrt(near), "sure": sure})
+        within = F.col("near") <= F.col("bound") * (1 + 10 * tolerance) + 1e-14
         bound = F.least("bound", F.min("sure").over(Window.partitionBy("id1")))
-        tried = tried.withColumn("bound", bound).where(F.col("near") <= F.col("bound") * (1 + 10 * tolerance) + 1e-14).checkpoint()
+        # what the earlier bound rules out can't lower it, and need not be shuffled
+        tried = tried.where(within).withColumn("bound", bound).where(within).checkpoint()
         whole = (F.col("n") <= FEW) | F.lit(level == LEVELS)
-        found.append(tried.where(whole).select("id1", "lat", "lon", F.lit(level).alias("level"), *(F.col(f"i{a}").alias(a) for a in AXES)))
+        found.append(tried.where(whole).select("id1", "lat", "lon", "bound", F.lit(level).alias("level"), *(F.col(f"i{a}").alias(a) for a in AXES)))
         waiting = tried.where(~whole).select("id1", "lat", "lon", *AXES, *own, "bound", *(F.col(f"i{a}").alias(f"p{a}") for a in AXES))
         if waiting.isEmpty():
             break
@@ -88,6 +94,8 @@ def nearest_in_crowds(points: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     id is taken. A single point has no row."""
     places = places_of(points).checkpoint()
     pairs = _compared(places, tolerance).withColumn("km", haversine_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")))
+    reach = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.col("bound") * (1 + 10 * tolerance) / 2, F.lit(1.0))) + 1e-9
+    pairs = pairs.where(F.col("km") <= reach)
     least = F.min("km").over(Window.partitionBy("id1"))
     alone = pairs.withColumn("least", least).where(F.col("km") <= F.col("least") * (1 + tolerance)).groupBy("id1", "lat", "lon").agg(
         F.min("other").alias("neighbor_id"), F.min("least").alias("distance_km"))

@@ -37,3 +37,12 @@ def test_compared_pairs_follow_the_number_of_points(spark):
         points = spark.createDataFrame([(k, *p) for k, p in enumerate(hall(n))], "id long, lat double, lon double")
         pairs = crowded._compared(crowded.places_of(points), 1e-6).count()
         assert pairs <= 150 * n
+
+
+def test_search_starts_with_a_near_place(spark):
+    """Cells farther away than a place known to be near need not be compared."""
+    crowd = spark.range(400).selectExpr("id", "48 + (id % 20) * 1e-6D AS lat", "11 + floor(id / 20) * 1e-6D AS lon")
+    lone = spark.createDataFrame([(1000, -30.0, 140.0)], "id long, lat double, lon double")
+    bounds = {r["id1"]: r["bound"] * 6_371_000 for r in crowded._leaves(crowded.places_of(crowd.union(lone)))[1].collect()}
+    nearest = 0.07  # metres between neighbours of the crowd
+    assert len(bounds) == 401 and all(nearest < bounds[i] < 100 for i in range(400)) and bounds[1000] > 10_000_000
