@@ -5,10 +5,12 @@ import random
 from array import array
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from snapshot_lake.llm import byte_pairs, queries
+from snapshot_lake.llm.text import CHUNKS
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,14 @@ def test_ids_equal_the_library(spark, rank_file, library):
         assert bytes(r.found) == ids_of(library, r.text) and r.back == (r.text or "")
 
 
+def test_words_are_cut_from_punctuation_where_the_vocabulary_splits():
+    assert CHUNKS.findall("word, word. Don't été!\nword") == ["word", ",", " word", ".", " Don't", " été", "!", "\nword"]
+    pick, split = random.Random(5), regex.compile(byte_pairs.SPLIT)
+    for _ in range(20_000):
+        text = "".join(pick.choices("aZéßʰ漢´'st'd,.-_ \n\t\x1c\xa0\u0301½7", k=9))
+        assert [piece for word in CHUNKS.findall(text) for piece in split.findall(word)] == split.findall(text)
+
+
 @pytest.mark.parametrize("most_states", [50, 100_000])
 def test_any_bytes_equal_the_library(library, most_states):
     ranks = library._mergeable_ranks
