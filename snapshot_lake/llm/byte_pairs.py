@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -240,7 +241,12 @@ def token_ids(text: Column, rank_file: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_text = encoder(rank_file).encode
         for batch in batches:
-            yield converted(batch, encode_text, pa.binary())
+            gc.disable()  # the many new states hold no cycles, and looking for some takes long
+            try:
+                ids = converted(batch, encode_text, pa.binary())
+            finally:
+                gc.enable()
+            yield ids
 
     return F.arrow_udf(encode, "binary")(text)
 
