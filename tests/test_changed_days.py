@@ -150,3 +150,34 @@ def test_large_leaf_without_a_city_is_spread(spark, scratch):
     rows = spark.createDataFrame([record(id=str(k), city=("", None)[k % 2], process_date="20240101") for k in range(60)], columns)
     lake.write_silver(rows, scratch + "/s", max_rows_per_file=10)
     assert len(glob.glob(f"{scratch}/s/**/*.parquet", recursive=True)) >= 2 and lake.read_silver(spark, scratch + "/s").count() == 60
+
+
+def counting(spark, rows):
+    """The rows, and a counter of how many of them were worked out."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), seen
+
+
+def test_both_gold_counts_read_silver_once(spark, scratch, monkeypatch):
+    # made-up listings
+    rows = spark.createDataFrame([("a", "X", "S", "C", "micro", "20240101"), ("b", "X", "S", "C", "nano", "20240101"), ("c", "X", "S", None, "nano", "20240102")],
+                                 "id string, country string, state string, city string, brewery_type string, process_date string")
+    silver, seen = counting(spark, rows)
+    monkeypatch.setattr(lake, "read_silver", lambda spark, root, day, columns: silver.select(*columns, "process_date"))
+    P.publish_gold_days(spark, "silver", f"{scratch}/gold", ["20240101", "20240102"])
+    got = {tuple(r) for r in P.read_gold_tables(spark, f"{scratch}/gold", ["20240101", "20240102"]).select("gold_table", "city", "brewery_type", "listing_count", "process_date").collect()}
+    assert got == {("byLocation", "C", None, 2, "20240101"), ("byType", None, "micro", 1, "20240101"), ("byType", None, "nano", 1, "20240101"), ("byType", None, "nano", 1, "20240102")}
+    assert seen.value == 3
+
+
+def test_new_days_that_are_named_are_worked_out_once(spark, scratch):
+    rows, seen = counting(spark, spark.createDataFrame([("a", "20240101"), ("b", "20240103")], "id string, process_date string"))
+    written = lake.write_days(rows, f"{scratch}/table", ("process_date",), one_file_per_leaf=False, days=["20240101", "20240102", "20240103"], named_only=True)
+    assert written == ["20240101", "20240103"] == lake.partition_values(spark, f"{scratch}/table")
+    assert seen.value == 2
