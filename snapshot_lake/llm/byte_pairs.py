@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+import marshal
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -47,6 +48,18 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+class States(list):
+    """States by number, held as bytes: these take a fraction of the memory of nested tuples."""
+
+    def __getitem__(self, number: int) -> tuple[tuple[bytes, int, tuple[int, ...]], ...]:
+        return marshal.loads(super().__getitem__(number))
+
+
+def packed(state: tuple) -> bytes:
+    """A state as bytes, the same ones for equal states (later formats note which objects are shared)."""
+    return marshal.dumps(state, 2)
+
+
 class Transducer:
     """Token ids of a byte string, by states that are worked out when first reached.
 
@@ -65,8 +78,8 @@ class Transducer:
         self._restart()
 
     def _restart(self) -> None:
-        begin = ((b"", NONE, ()),)
-        self.states = [begin]
+        begin = packed(((b"", NONE, ()),))
+        self.states = States([begin])
         self.numbers = {begin: 0}
         # by the number of a state, then a byte
         self.next: dict[int, int] = {}
@@ -146,7 +159,7 @@ class Transducer:
             if agreed:
                 self.settled[key] = agreed
                 going = [(begun, before, waiting[len(agreed) :]) for begun, before, waiting in going]
-        reached = tuple(going)
+        reached = packed(tuple(going))
         number = self.next[key] = self.numbers.setdefault(reached, len(self.states))
         if number == len(self.states):
             self.states.append(reached)
@@ -233,20 +246,27 @@ def converted(batch: pa.Array, one: Callable, kind: pa.DataType) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
+def encoded(texts: pa.Array, rank_file: str) -> pa.Array:
+    gc.disable()  # the many new states hold no cycles, and looking for some takes long
+    try:
+        return converted(texts, encoder(rank_file).encode, pa.binary())
+    finally:
+        gc.enable()
+
+
+def texts_of(ids: pa.Array, rank_file: str) -> pa.Array:
+    known = tokens(rank_file)
+    return converted(ids, lambda i: decoded(known, i or b""), pa.string())
+
+
 def token_ids(text: Column, rank_file: str) -> Column:
     """The ids of a text, as little-endian unsigned 32-bit integers in one binary value.
 
     ``rank_file`` must exist on every worker."""
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = encoder(rank_file).encode
         for batch in batches:
-            gc.disable()  # the many new states hold no cycles, and looking for some takes long
-            try:
-                ids = converted(batch, encode_text, pa.binary())
-            finally:
-                gc.enable()
-            yield ids
+            yield encoded(batch, rank_file)
 
     return F.arrow_udf(encode, "binary")(text)
 
@@ -255,8 +275,21 @@ def text_of(ids: Column, rank_file: str) -> Column:
     """The text that ids from :func:`token_ids` stand for; null ids give an empty text."""
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = tokens(rank_file)
         for batch in batches:
-            yield converted(batch, lambda i: decoded(known, i or b""), pa.string())
+            yield texts_of(batch, rank_file)
 
     return F.arrow_udf(decode, "string")(ids)
+
+
+def round_trip(text: Column, rank_file: str) -> Column:
+    """``ids`` as :func:`token_ids` gives them, and ``decoded``, the text they stand for.
+
+    Spark runs each Python function of a query in workers of its own; here both
+    steps share one worker, which takes about half the memory."""
+
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = encoded(batch, rank_file)
+            yield pa.StructArray.from_arrays([ids, texts_of(ids, rank_file)], ["ids", "decoded"])
+
+    return F.arrow_udf(convert, "ids binary, decoded string")(text)

@@ -127,8 +127,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     """Hashes of every document's token ids and of the text decoded from them."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = read_table(spark, sf_dir, "documents")
-    encoded = docs.select("doc_id", byte_pairs.token_ids(F.col("text"), file).alias("ids"))
-    decoded = encoded.withColumn("decoded", byte_pairs.text_of(F.col("ids"), file))
-    return decoded.select(
+    both = docs.select("doc_id", byte_pairs.round_trip(F.col("text"), file).alias("both")).select("doc_id", "both.*")
+    return both.select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -84,3 +84,8 @@ def test_round_trip_of_all_documents(spark, sf0001, library):
     for r in got:
         ids = ids_of(library, texts[r.doc_id])
         assert tuple(r)[1:] == (len(ids) // 4, sha256(ids).hexdigest(), sha256((texts[r.doc_id] or "").encode()).hexdigest())
+
+
+def test_encoding_and_decoding_share_a_worker(spark, sf0001):
+    plan = queries.token_round_trip(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
