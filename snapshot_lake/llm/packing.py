@@ -27,6 +27,7 @@ from .text import CHUNKS
 END_OF_TEXT = 1
 LONGEST_KEPT = 64  # characters of a remembered word
 WORDS_AT_ONCE = 2_000
+PIECES_AT_ONCE = 250
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -105,7 +106,9 @@ class WordIds:
             return self._encode(words)
         found = []
         border, mark = next(iter(self.special.items()))
-        for ids in self._encode([border.join(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]):
+        for k in range(0, len(words), WORDS_AT_ONCE):
+            # one text at a time: the tokenizer's own results take far more memory than the ids
+            ids = self._encode([border.join(words[k : k + WORDS_AT_ONCE])])[0]
             begin = 0
             for end in (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == mark)).tolist():
                 found.append(ids[begin:end])
@@ -163,8 +166,8 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048, text: str = "
             length = np.minimum(sizes[doc] - start, window)
             sequence, offset = best_fit_decreasing(length, window)
             table = pa.Table.from_batches(rows).combine_chunks()
-            for a in range(0, len(doc), 2000):
-                part = slice(a, a + 2000)
+            for a in range(0, len(doc), PIECES_AT_ONCE):
+                part = slice(a, a + PIECES_AT_ONCE)
                 cut = [ids[d][4 * s : 4 * (s + n)] for d, s, n in zip(doc[part].tolist(), start[part].tolist(), length[part].tolist())]
                 own = table.take(pa.array(doc[part])).combine_chunks()
                 columns = [*(c.chunk(0) for c in own.columns if c.num_chunks), *map(pa.array, (start[part], length[part], pa.array(cut, pa.binary()), sizes[doc[part]], first_sequence + sequence[part], offset[part]))]

@@ -352,3 +352,11 @@ def test_main_text_of_malformed_pages(odd):
     text = words(1, 60)
     assert extraction.main_text(f"<body><article><p>{text}</p></article>{odd}").startswith(text)
     assert isinstance(extraction.main_text(f"<body>{odd}<p>{text}</p>"), str)
+
+
+def test_new_words_are_tokenized_a_few_at_a_time():
+    ids = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text, calls, encode = " ".join(f"word{'abcdefghij'[k % 10] * (k // 10 + 1)}" for k in range(5_000)), [], ids._encode
+    ids._encode = lambda texts: calls.append(len(texts)) or encode(texts)
+    assert ids.encode([text]) == encode([text])
+    assert calls == [1, 1, 1]
